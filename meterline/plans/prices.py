@@ -108,7 +108,7 @@ def symbol_yearly_summary(bars: DataFrame) -> DataFrame:
         F.count("Date").cast("bigint").alias("trading_days"),
         F.min("low").alias("low"), F.max("high").alias("high"),
         F.sum("volume").alias("volume"), F.sum("dividends").alias("dividends"),
-        F.count_if(F.col("split_day")).cast("bigint").alias("splits")))
+        F.count_if(F.col("split_day") & F.col("Date").isNotNull()).cast("bigint").alias("splits")))
 
 
 def sector_daily_volume(bars: DataFrame, companies: DataFrame) -> DataFrame:
