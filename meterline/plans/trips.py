@@ -203,6 +203,21 @@ def trip_condition_counts(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("trip_distance") == 0).alias("zero_distance"))
 
 
+def forbidden_values_check(trips: DataFrame) -> DataFrame:
+    """Per (service, rule): rows with zero passengers, zero distance (NaN and
+    NULL are not zero) or a forbidden vendor code; 'fail' when any."""
+    rules = {
+        "zero_passengers": F.col("passenger_count") == 0,
+        "zero_distance": F.col("trip_distance") == 0,
+        "vendor_3_or_4": F.col("VendorID").isin(3, 4),
+    }
+    counts = trips.groupBy("service").agg(*[F.count_if(p).alias(n) for n, p in rules.items()])
+    stacked = counts.select("service", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("rule"), F.col(n).alias("failures")) for n in rules])).alias("_r"))
+    return stacked.select("service", "_r.rule", "_r.failures",
+                          F.when(F.col("_r.failures") == 0, "pass").otherwise("fail").alias("status"))
+
+
 # --- questions about green trips ------------------------------------------------
 
 def trips_within_day(green: DataFrame, day: str) -> DataFrame:
@@ -345,6 +360,10 @@ def trip_condition_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return trip_condition_counts(read_trips(spark, base, "green"))
 
 
+def forbidden_values_check_job(spark: SparkSession, base: str) -> DataFrame:
+    return forbidden_values_check(_both(spark, base, ["passenger_count", "trip_distance", "VendorID"]))
+
+
 def trips_within_day_job(spark: SparkSession, base: str) -> DataFrame:
     return trips_within_day(read_trips(spark, base, "green"), "2023-09-18")
 
