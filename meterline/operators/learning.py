@@ -21,7 +21,12 @@ def regression_pipeline(categorical: Sequence[str], numeric: Sequence[str], labe
                         kind: str = "linear") -> Pipeline:
     """One-hot encoded categorical ids plus numeric features into a linear
     model (default) or gradient-boosted trees.  Unseen categories at scoring
-    time fall into an extra 'other' slot."""
+    time fall into an extra 'other' slot.
+
+    The linear model is solved from the normal equations: one distributed
+    pass sums the feature cross-products (a few hundred features), and only
+    that small matrix is solved on the driver.
+    """
     encoded = [f"{c}_vec" for c in categorical]
     stages = [OneHotEncoder(inputCols=list(categorical), outputCols=encoded, handleInvalid="keep")]
     stages.append(VectorAssembler(inputCols=encoded + list(numeric), outputCol="features",
@@ -30,7 +35,7 @@ def regression_pipeline(categorical: Sequence[str], numeric: Sequence[str], labe
         stages.append(GBTRegressor(featuresCol="features", labelCol=label, maxDepth=5, maxIter=30, seed=7))
     else:
         stages.append(LinearRegression(featuresCol="features", labelCol=label, regParam=0.01,
-                                       elasticNetParam=0.0, maxIter=50))
+                                       elasticNetParam=0.0, solver="normal"))
     return Pipeline(stages=stages)
 
 

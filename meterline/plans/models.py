@@ -17,6 +17,8 @@ from meterline.sources.raw import read_trips
 
 # Trips longer than this are meters left running, not trips.
 MAX_DURATION_SECONDS = 6 * 3600
+# Distances beyond this are odometer errors, not trips.
+MAX_DISTANCE_MILES = 100.0
 CARD = 1
 
 
@@ -34,9 +36,11 @@ def _zones(df: DataFrame) -> DataFrame:
 
 
 def tip_training_rows(trips: DataFrame) -> DataFrame:
-    """Card-paid trips with a known, non-negative tip, positive fare and distance."""
+    """Card-paid trips with a known, non-negative tip, positive fare and a
+    plausible distance."""
     tip, fare, dist = nan_to_null("tip_amount"), nan_to_null("fare_amount"), nan_to_null("trip_distance")
     kept = trips.where((F.col("payment_type") == CARD) & (tip >= 0) & (fare > 0) & (dist > 0)
+                       & (dist <= MAX_DISTANCE_MILES)
                        & F.col("pickup_datetime").isNotNull())
     return _zones(_time_features(kept)).select(
         "pu_zone", "do_zone", "hour", "weekday", "is_weekend",
@@ -45,11 +49,12 @@ def tip_training_rows(trips: DataFrame) -> DataFrame:
 
 def duration_training_rows(trips: DataFrame) -> DataFrame:
     """Trips with a plausible duration (more than zero, at most six hours)
-    and a positive distance."""
+    and distance (more than zero, at most 100 miles)."""
     dur = duration_seconds("pickup_datetime", "dropoff_datetime").cast("double")
     dist = nan_to_null("trip_distance")
     kept = trips.withColumn("duration_seconds", dur).where(
-        (F.col("duration_seconds") > 0) & (F.col("duration_seconds") <= MAX_DURATION_SECONDS) & (dist > 0))
+        (F.col("duration_seconds") > 0) & (F.col("duration_seconds") <= MAX_DURATION_SECONDS)
+        & (dist > 0) & (dist <= MAX_DISTANCE_MILES))
     return _zones(_time_features(kept)).select(
         "pu_zone", "do_zone", "hour", "weekday", "is_weekend", dist.alias("trip_distance"),
         "duration_seconds")
@@ -58,8 +63,8 @@ def duration_training_rows(trips: DataFrame) -> DataFrame:
 def tip_amount_model(trips: DataFrame, save_to: str | None = None) -> DataFrame:
     """Fit tip = f(zones, time, distance, fare) on card-paid trips; returns
     train and held-out metrics."""
-    pipeline = regression_pipeline(["pu_zone", "do_zone"],
-                                   ["hour", "weekday", "is_weekend", "trip_distance", "fare_amount"],
+    pipeline = regression_pipeline(["pu_zone", "do_zone", "hour"],
+                                   ["weekday", "is_weekend", "trip_distance", "fare_amount"],
                                    "tip_amount")
     _, metrics = fit_and_evaluate(tip_training_rows(trips), pipeline, "tip_amount", "tip_amount",
                                   save_to=save_to)
@@ -69,9 +74,9 @@ def tip_amount_model(trips: DataFrame, save_to: str | None = None) -> DataFrame:
 def trip_duration_model(trips: DataFrame, save_to: str | None = None) -> DataFrame:
     """Fit duration = f(zones, time of day, distance); returns train and
     held-out metrics."""
-    pipeline = regression_pipeline(["pu_zone", "do_zone"],
-                                   ["hour", "weekday", "is_weekend", "trip_distance"],
-                                   "duration_seconds", kind="gbt")
+    pipeline = regression_pipeline(["pu_zone", "do_zone", "hour"],
+                                   ["weekday", "is_weekend", "trip_distance"],
+                                   "duration_seconds")
     _, metrics = fit_and_evaluate(duration_training_rows(trips), pipeline, "duration_seconds",
                                   "trip_duration", save_to=save_to)
     return metrics

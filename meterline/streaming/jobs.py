@@ -38,14 +38,18 @@ def incremental_trip_load(spark: SparkSession, landed_folder: str, service: str,
     return spark.read.parquet(sink).select(*columns)
 
 
+BAR_FILES_PER_BATCH = 200
+
+
 def streaming_price_report(spark: SparkSession, bar_pattern: str, sink: str, checkpoint: str,
-                           files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                           files_per_batch: int = BAR_FILES_PER_BATCH) -> DataFrame:
     """Maintain the de-duplicated daily price report while bar files arrive.
 
     The stream keeps every report row seen so far in its state store and
     emits a row only the first time it appears, so a file delivered twice adds
     nothing.  State grows with the report (symbols x trading days), not with
-    the number of deliveries.
+    the number of deliveries.  A bar file holds at most a year of one symbol,
+    so batches take many files at a time.
     """
     bars = stream_landed_bars(spark, bar_pattern, files_per_batch)
     append_to_parquet(bars.select(*REPORT_COLUMNS).dropDuplicates(), sink, checkpoint)
