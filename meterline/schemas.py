@@ -86,3 +86,15 @@ def pickup_column(service: str) -> str:
 
 def dropoff_column(service: str) -> str:
     return f"{TIME_PREFIX[service]}_dropoff_datetime"
+
+# Monthly files of the for-hire vehicle service.
+FHV_TRIP_SCHEMA = T.StructType([
+    T.StructField("dispatching_base_num", _S),
+    T.StructField("pickup_datetime", _TS),
+    T.StructField("dropOff_datetime", _TS),
+    T.StructField("PUlocationID", _L),
+    T.StructField("DOlocationID", _L),
+    T.StructField("SR_Flag", _L),
+    T.StructField("Affiliated_base_number", _S),
+])
+TRIP_SCHEMAS["fhv"] = FHV_TRIP_SCHEMA

@@ -102,6 +102,17 @@ def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluste
     return spark.table(name)
 
 
+def date_partitioned_table(df: DataFrame, name: str, ts: str, cluster: str,
+                           location: str | None = None, date_col: str | None = None) -> DataFrame:
+    """Store a table partitioned by the date of a timestamp column and
+    clustered by another column.  Filters on the date column prune
+    partitions; a filter on the timestamp alone does not, so readers should
+    filter on both."""
+    from pyspark.sql import functions as F
+    date_col = date_col or f"{ts}_date"
+    return partitioned_clustered_table(df.withColumn(date_col, F.to_date(ts)), name, date_col, cluster, location)
+
+
 def temp_view_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
     """Name DataFrames as session views and run SQL over them."""
     for name, frame in views.items():

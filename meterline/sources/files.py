@@ -50,6 +50,35 @@ def csv_scan_inferred(spark: SparkSession, paths: str | Iterable[str],
     return reader.csv(_paths(paths))
 
 
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the header line of one CSV file (reads that line only)."""
+    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+
+
+def csv_scan_by_header(spark: SparkSession, paths: Sequence[str], types: dict[str, str] | None = None,
+                       timestamp_cols: Sequence[str] = (), timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+                       **options) -> DataFrame:
+    """Read several headered CSV files as one table, matching columns by name.
+
+    Files are grouped by their header (the CSV reader itself matches columns
+    by position, so files with the same columns in another order must not
+    share a scan); each group is one scan, the groups are unioned by name with
+    missing columns as NULL, and then columns named in ``types`` are cast
+    (unknown names are ignored) and ``timestamp_cols`` parsed.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        groups.setdefault(csv_header(spark, path), []).append(path)
+    parts = [csv_scan_untyped(spark, files, **options) for files in groups.values()]
+    df = parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part, allowMissingColumns=True)
+    casts = {c: F.col(c).try_cast(t) for c, t in (types or {}).items() if c in df.columns}
+    casts.update({c: F.try_to_timestamp(F.col(c), F.lit(timestamp_format)).cast("timestamp_ntz")
+                  for c in timestamp_cols if c in df.columns})
+    return df.withColumns(casts) if casts else df
+
+
 def parquet_scan(spark: SparkSession, *paths: str) -> DataFrame:
     """Parquet file(s), directory or glob; the schema comes from the footers."""
     return spark.read.parquet(*paths)
