@@ -156,19 +156,18 @@ def duplicate_trip_rows(raw: DataFrame, service: str) -> DataFrame:
     """Row counts that show repetition in one service's raw table: all rows,
     distinct whole rows, rows with a vendor, and distinct (vendor, pickup).
 
-    One shuffle groups whole rows (map-side combining removes copies early);
-    the key count is taken from that grouped result.
+    Whole rows are grouped once (map-side combining removes copies early);
+    every figure is then one aggregate over that grouped table.
     """
     pickup = pickup_column(service)
     grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = grouped.agg(
-        F.sum("_n").alias("trip_rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col("VendorID").isNotNull(), F.col("_n"))), F.lit(0)).alias("keyed_rows"))
-    keys = (grouped.where(F.col("VendorID").isNotNull()).select("VendorID", pickup).distinct()
-            .agg(F.count(F.lit(1)).alias("distinct_keys")))
-    return totals.crossJoin(keys).select(
+    keyed = F.col("VendorID").isNotNull()
+    return grouped.agg(
         F.lit(service).alias("service"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("trip_rows", "distinct_rows", "keyed_rows", "distinct_keys")])
+        F.sum("_n").cast("bigint").alias("trip_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(keyed, F.col("_n"))), F.lit(0)).cast("bigint").alias("keyed_rows"),
+        F.count_distinct(F.when(keyed, F.struct("VendorID", pickup))).cast("bigint").alias("distinct_keys"))
 
 
 def late_trip_rows(trips: DataFrame) -> DataFrame:

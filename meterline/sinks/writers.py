@@ -36,14 +36,19 @@ def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
 
 
 def keyed_directory_sink(df: DataFrame, root: str, keys: Sequence[str], fmt: str = "parquet",
-                         **options) -> None:
+                         partitions: int | None = None, **options) -> None:
     """Write one directory per key value (Hive layout ``k=v``).
 
-    Rows are clustered by the keys first so each directory receives few, large
-    files.  A rerun overwrites only the key directories present in ``df``
-    (dynamic partition overwrite); other keys keep their files.
+    By default rows are written from the tasks that hold them, with no
+    shuffle: inputs that arrive as one file per key (monthly trip files, bar
+    files per symbol) then give few files per directory.  With
+    ``partitions``, rows are first range-partitioned on the keys, which
+    spreads a large key over several tasks instead of sending it to one.
+    A rerun overwrites only the key directories present in ``df`` (dynamic
+    partition overwrite); other keys keep their files.
     """
-    writer = (df.repartition(*keys).write.mode("overwrite").format(fmt)
+    laid_out = df.repartitionByRange(partitions, *keys) if partitions else df
+    writer = (laid_out.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "dynamic").partitionBy(*keys))
     for key, value in options.items():
         writer = writer.option(key, value)
@@ -81,19 +86,30 @@ def create_table_as(df: DataFrame, name: str, replace: bool = True,
     return df.sparkSession.table(name)
 
 
+def layout_partitions(df: DataFrame) -> int:
+    """Number of write tasks: at least the configured shuffle width, and at
+    least as many as the input has partitions (so each task writes about one
+    input split's worth of rows, whatever the data size)."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluster: str,
-                                location: str | None = None,
-                                partitions: int | None = None) -> DataFrame:
+                                location: str | None = None, partitions: int | None = None,
+                                split_by: Sequence[str] = ()) -> DataFrame:
     """Store a table partitioned by one column and clustered by another.
 
-    Range partitioning on (partition, cluster) spreads even a very large
-    partition value over several tasks, and sorting within each task writes
-    files whose rows are ordered by the cluster column, so Parquet min/max
-    statistics let readers skip files.  A rerun replaces the table.
+    Rows are range-partitioned on (partition, cluster, *split_by) and sorted
+    within each task by (partition, cluster), so every file holds rows
+    ordered by the cluster column and Parquet min/max statistics let readers
+    skip files.  Range boundaries come from a sample, so a partition value or
+    cluster value holding a large share of the rows is split over several
+    tasks (``split_by`` lets even one (partition, cluster) pair be split).
+    A rerun replaces the table.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(n, partition, cluster)
+    n = partitions or layout_partitions(df)
+    laid_out = (df.repartitionByRange(n, partition, cluster, *split_by)
                 .sortWithinPartitions(partition, cluster))
     writer = laid_out.write.mode("overwrite").format("parquet").partitionBy(partition)
     if location:
@@ -133,17 +149,23 @@ def jdbc_create_table(df: DataFrame, url: str, table: str,
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, batch: int = 100_000,
-                properties: dict[str, str] | None = None) -> None:
-    """Append rows through JDBC, each task sending inserts in batches."""
-    (df.write.option("batchsize", batch)
-     .jdbc(url, table, mode="append", properties=properties or {}))
+                properties: dict[str, str] | None = None, connections: int | None = None) -> None:
+    """Append rows through JDBC, each task sending inserts in batches of
+    ``batch`` rows; ``connections`` caps the number of tasks writing at once
+    (Spark coalesces to that many partitions) so the database is not flooded."""
+    writer = df.write.option("batchsize", batch)
+    if connections:
+        writer = writer.option("numPartitions", connections)
+    writer.jdbc(url, table, mode="append", properties=properties or {})
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, batch: int = 100_000,
-                 properties: dict[str, str] | None = None) -> None:
+                 properties: dict[str, str] | None = None, connections: int | None = None) -> None:
     """Replace a (schema-qualified) table and its rows."""
-    (df.write.option("batchsize", batch)
-     .jdbc(url, table, mode="overwrite", properties=properties or {}))
+    writer = df.write.option("batchsize", batch)
+    if connections:
+        writer = writer.option("numPartitions", connections)
+    writer.jdbc(url, table, mode="overwrite", properties=properties or {})
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str,
