@@ -95,6 +95,11 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFr
             .join(keys, F.col(fk) == F.col("__pk"), "left_anti"))
 
 
+def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def count_matching(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
     """One row with the number of rows meeting each predicate, in one pass."""
     return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name)

@@ -217,6 +217,42 @@ def forbidden_values_check(trips: DataFrame) -> DataFrame:
                           F.when(F.col("_r.failures") == 0, "pass").otherwise("fail").alias("status"))
 
 
+# Bounds of a plausible trip for speed figures.
+MAX_SPEED_MPH = 100.0
+MAX_TRIP_HOURS = 6.0
+
+
+def trip_speed_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Average speed per (service, pickup borough, pickup hour): total miles
+    over total meter hours of plausible trips (positive distance and time, at
+    most six hours, at most 100 mph), with the trip count and median speed.
+
+    Slow hours per borough show congestion; the ratio of sums weights long
+    trips by their length, as a traffic speed should.
+    """
+    secs = duration_seconds("pickup_datetime", "dropoff_datetime")
+    dist = nan_to_null("trip_distance")
+    kept = trips.withColumn("_secs", secs).withColumn("_miles", dist).where(
+        (F.col("_secs") > 0) & (F.col("_secs") <= MAX_TRIP_HOURS * 3600) & (F.col("_miles") > 0)
+        & (F.col("_miles") * 3600 / F.col("_secs") <= MAX_SPEED_MPH))
+    joined = lookup_join(kept, zones, "PULocationID", "LocationID", columns=["LocationID", "Borough"])
+    speed = F.col("_miles") * 3600 / F.col("_secs")
+    return joined.groupBy("service", "Borough", F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("_miles") * 3600 / F.sum("_secs")).alias("avg_mph"),
+        F.percentile_approx(speed, 0.5, 10_000).alias("median_mph"))
+
+
+def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue between pickup and drop-off boroughs per service and
+    month; trips with an id missing from the lookup drop out."""
+    joined = two_role_join(trips, zones, LOCATION_ROLES, "LocationID", columns=["Borough"])
+    return joined.groupBy(
+        "service", F.trunc("pickup_datetime", "month").alias("month"),
+        F.col("pickup_Borough").alias("pickup_borough"), F.col("dropoff_Borough").alias("dropoff_borough"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
+
+
 # --- questions about green trips ------------------------------------------------
 
 def trips_within_day(green: DataFrame, day: str) -> DataFrame:
@@ -363,6 +399,15 @@ def forbidden_values_check_job(spark: SparkSession, base: str) -> DataFrame:
     return forbidden_values_check(_both(spark, base, ["passenger_count", "trip_distance", "VendorID"]))
 
 
+def trip_speed_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return trip_speed_profile(_both(spark, base, ["PULocationID", "trip_distance"]), read_zones(spark, base))
+
+
+def borough_flow_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    return borough_flow_matrix(_both(spark, base, ["PULocationID", "DOLocationID", "total_amount"]),
+                               read_zones(spark, base))
+
+
 def trips_within_day_job(spark: SparkSession, base: str) -> DataFrame:
     return trips_within_day(read_trips(spark, base, "green"), "2023-09-18")
 

@@ -86,12 +86,20 @@ def create_table_as(df: DataFrame, name: str, replace: bool = True,
     return df.sparkSession.table(name)
 
 
+# Target bytes (as estimated by the optimizer) written by one task of a layout.
+BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
+
+
 def layout_partitions(df: DataFrame) -> int:
-    """Number of write tasks: at least the configured shuffle width, and at
-    least as many as the input has partitions (so each task writes about one
-    input split's worth of rows, whatever the data size)."""
+    """Number of write tasks: at least the configured shuffle width, and
+    enough that each task writes about ``BYTES_PER_WRITE_TASK`` by the
+    optimizer's size estimate (read from the plan, nothing is executed)."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return configured
+    return max(configured, -(-size // BYTES_PER_WRITE_TASK))
 
 
 def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluster: str,

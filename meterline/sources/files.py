@@ -30,6 +30,14 @@ def csv_scan_typed(spark: SparkSession, paths: str | Iterable[str], schema: T.St
     return reader.csv(_paths(paths))
 
 
+def csv_scan_gzip(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType,
+                  **options) -> DataFrame:
+    """Gzip-compressed headered CSV (``*.csv.gz``) with a fixed schema.  A gzip
+    file cannot be split, so each is read by one task: land such files as
+    Parquet once and let later jobs read the Parquet."""
+    return csv_scan_typed(spark, paths, schema, **options)
+
+
 def csv_scan_untyped(spark: SparkSession, paths: str | Iterable[str], **options) -> DataFrame:
     """Headered CSV read with every column kept as text."""
     reader = spark.read.option("header", True)

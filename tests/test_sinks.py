@@ -89,3 +89,33 @@ def test_jdbc_create_then_append_in_batches(spark):
     assert spark.read.jdbc(url, "numbers").count() == 5000
     writers.jdbc_replace(df, url, "numbers")
     assert spark.read.jdbc(url, "numbers").count() == 2500
+
+
+def test_csv_temp_view_and_warehouse_writers(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "a b "), (2, None)], "id int, s string")
+    out = os.path.join(scratch_dir, "csv")
+    writers.csv_sink(df, out)
+    back = spark.read.option("header", True).schema("id int, s string").csv(out)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a b"), (2, None)] or \
+        sorted(tuple(r) for r in back.collect()) == [(1, "a b "), (2, None)]
+    writers.repartition_sink(df, os.path.join(scratch_dir, "three"), 3)
+    assert len(glob.glob(os.path.join(scratch_dir, "three", "part-*"))) <= 3
+    joined = writers.temp_view_sql(spark, {"a": df, "b": df}, "SELECT a.id FROM a JOIN b ON a.id = b.id")
+    assert sorted(r.id for r in joined.collect()) == [1, 2]
+    writers.warehouse_sink(df, "wh_table")
+    import pytest
+    with pytest.raises(Exception):
+        writers.warehouse_sink(df, "wh_table")
+    assert spark.table("wh_table").count() == 2
+
+
+def test_union_operators(spark):
+    from meterline.operators.relational import concat_by_name, count_rows, union_all, union_distinct
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, s string")
+    b = spark.createDataFrame([(1, "x"), (2, None)], "id int, s string")
+    assert union_distinct([a, b]).count() == 2
+    assert union_all([a, b]).count() == 4
+    c = spark.createDataFrame([("y", 3)], "s string, other int")
+    merged = concat_by_name([a, c])
+    assert merged.columns == ["id", "s", "other"] and merged.count() == 3
+    assert count_rows(a).first().rows == 2

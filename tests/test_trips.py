@@ -67,3 +67,16 @@ def test_clean_and_export_round_trip(spark):
     assert result.exported
     back = spark.read.jdbc(url, "green_taxi")
     assert back.count() == 2 and "index" not in [c.lower() for c in back.columns]
+
+
+def test_speed_profile_ratio_of_sums_and_plausibility(spark):
+    rows = [trip(lpep_pickup_datetime=D, lpep_dropoff_datetime=D + dt.timedelta(hours=1), trip_distance=10.0),
+            trip(lpep_pickup_datetime=D, lpep_dropoff_datetime=D + dt.timedelta(minutes=30), trip_distance=2.0),
+            trip(lpep_pickup_datetime=D, lpep_dropoff_datetime=D + dt.timedelta(minutes=1), trip_distance=50.0),
+            trip(lpep_pickup_datetime=D, lpep_dropoff_datetime=D - dt.timedelta(minutes=5), trip_distance=1.0),
+            trip(lpep_pickup_datetime=D, lpep_dropoff_datetime=D + dt.timedelta(minutes=5),
+                 trip_distance=float("nan"))]
+    df = trips.service_trips(green(spark, rows), "green", ["PULocationID", "trip_distance"])
+    out = trips.trip_speed_profile(df, zones(spark)).collect()
+    assert len(out) == 1 and out[0].trips == 2
+    assert abs(out[0].avg_mph - 12.0 / 1.5) < 1e-9
