@@ -36,18 +36,21 @@ def single_file_sink(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
 
 
 def keyed_directory_sink(df: DataFrame, root: str, keys: Sequence[str], fmt: str = "parquet",
-                         partitions: int | None = None, **options) -> None:
+                         partitions: int | None = None, split_by: Sequence[str] = (),
+                         **options) -> None:
     """Write one directory per key value (Hive layout ``k=v``).
 
     By default rows are written from the tasks that hold them, with no
     shuffle: inputs that arrive as one file per key (monthly trip files, bar
     files per symbol) then give few files per directory.  With
-    ``partitions``, rows are first range-partitioned on the keys, which
-    spreads a large key over several tasks instead of sending it to one.
-    A rerun overwrites only the key directories present in ``df`` (dynamic
-    partition overwrite); other keys keep their files.
+    ``partitions``, rows are first range-partitioned on the keys and the
+    ``split_by`` columns, so the files of one directory are few and large,
+    and a key value holding a large share of the rows is still spread over
+    several tasks by the ``split_by`` columns.  A rerun overwrites only the
+    key directories present in ``df`` (dynamic partition overwrite); other
+    keys keep their files.
     """
-    laid_out = df.repartitionByRange(partitions, *keys) if partitions else df
+    laid_out = df.repartitionByRange(partitions, *keys, *split_by) if partitions else df
     writer = (laid_out.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "dynamic").partitionBy(*keys))
     for key, value in options.items():
@@ -178,7 +181,9 @@ def jdbc_replace(df: DataFrame, url: str, table: str, batch: int = 100_000,
 
 def jdbc_read(spark: SparkSession, url: str, table: str,
               properties: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=properties or {})
+    """A database table; TIMESTAMP columns are read as wall-clock values
+    (``timestamp_ntz``), independent of the session time zone."""
+    return spark.read.option("preferTimestampNTZ", True).jdbc(url, table, properties=properties or {})
 
 
 def rename_part_files(spark: SparkSession, staged_root: str, target_for) -> list[str]:

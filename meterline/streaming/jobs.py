@@ -93,10 +93,11 @@ def streaming_zone_hourly_counts(spark: SparkSession, landed_folder: str, sink:
     """
     pickup = pickup_column(service)
     stream = stream_landed_trips(spark, landed_folder, service, files_per_batch)
-    start = F.date_trunc("hour", F.col(pickup)).cast("timestamp_ntz")
+    hour = F.window(pickup, "1 hour")
     counts = (stream.where(F.col(pickup).isNotNull())
-              .groupBy("PULocationID", start.alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("trips")))
+              .groupBy("PULocationID", hour.alias("w"))
+              .agg(F.count(F.lit(1)).alias("trips"))
+              .select("PULocationID", F.col("w.start").alias("window_start"), "trips"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
