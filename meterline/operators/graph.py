@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.session import shared_dir
+
 SENTINEL = -(2 ** 62)
 
 
@@ -31,6 +33,7 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     ``weight`` with both ends in ``nodes``.  Stops when the L1 change over a
     block of steps falls below ``tolerance``.
     """
+    shared_dir(nodes.sparkSession)
     nodes = nodes.select(F.col("id").cast("bigint").alias("id")).distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:

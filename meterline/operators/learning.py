@@ -16,6 +16,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.session import shared_dir
+
 
 def regression_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str,
                         kind: str = "linear") -> Pipeline:
@@ -61,6 +63,7 @@ def fit_and_evaluate(data: DataFrame, pipeline: Pipeline, label: str, model_name
     """Split rows at random into training and held-out parts, fit on the
     training part and report metrics on both parts (held-out metrics show
     how the model does on rows it never saw)."""
+    shared_dir(data.sparkSession)
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     train = train.checkpoint(eager=True)
     test = test.checkpoint(eager=True)

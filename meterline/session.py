@@ -47,23 +47,24 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset and Spark runs locally, a
-    new private folder is made and registered; on a cluster an unset value is
-    an error, because a machine-local folder is not visible to executors.
+    Reads ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``.  When neither is set and Spark runs
+    locally, a new private folder is made and registered as the checkpoint
+    folder; on a cluster an unset value is an error, because a machine-local
+    folder is not visible to executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rsplit("/", 1)[0]
-        if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # the context keeps checkpoints in a per-application subfolder
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    folder = tempfile.mkdtemp(prefix="meterline-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 _RUN_IDS: dict[str, str] = {}
