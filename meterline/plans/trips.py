@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from meterline.functions import (
     date_of, duration_seconds, nan_to_null, payment_type_code, payment_type_label)
 from meterline.operators.relational import (
-    bounded_broadcast, concat_by_name, lookup_join, orphan_rows, rank_groups, top_k,
-    two_role_join)
+    concat_by_name, lookup_join, orphan_rows, rank_groups, top_k, two_role_join)
 from meterline.schemas import dropoff_column, pickup_column
 from meterline.sources.raw import read_trips, read_zones
 

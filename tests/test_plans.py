@@ -46,12 +46,15 @@ def test_no_python_evaluation(spark, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_staging_tests_reuse_the_model_shuffle(spark):
-    df = staging.staging_tests_job(spark, data_dir("sf0.01"))
-    df.collect()
-    text = plan(df)
-    assert "ReusedExchange" in text
-    final = text.split("== Initial Plan ==")[0]
-    # per model: one scan for all row-level rules, one (keys only) for the
-    # unique rule and one for the accepted values
-    assert final.count("green_trips.parquet") <= 3
+def test_check_suite_builds_the_model_once(spark):
+    from meterline.operators import quality as q
+    from meterline.plans.staging import stage_trips, staging_rules
+    from meterline.sources.raw import read_trips, read_zones
+    model = stage_trips(read_trips(spark, data_dir("sf0.01"), "green"), "green")
+    zones = read_zones(spark, data_dir("sf0.01"))
+    lazy = q.check_report(model, staging_rules(model, zones), persist=False)
+    text = plan(lazy)
+    # one aggregate for all row-level rules and the accepted values, one branch for the unique rule
+    assert text.count("green_trips.parquet") == 2
+    eager = q.check_report(model, staging_rules(model, zones))
+    assert sorted(map(tuple, eager.collect())) == sorted(map(tuple, lazy.collect()))
