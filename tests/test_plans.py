@@ -46,15 +46,15 @@ def test_no_python_evaluation(spark, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_check_suite_builds_the_model_once(spark):
+def test_check_suite_reads_the_model_twice_at_most(spark):
     from meterline.operators import quality as q
     from meterline.plans.staging import stage_trips, staging_rules
     from meterline.sources.raw import read_trips, read_zones
     model = stage_trips(read_trips(spark, data_dir("sf0.01"), "green"), "green")
     zones = read_zones(spark, data_dir("sf0.01"))
-    lazy = q.check_report(model, staging_rules(model, zones), persist=False)
+    lazy = q.check_report(model, staging_rules(model, zones))
     text = plan(lazy)
     # one aggregate for all row-level rules and the accepted values, one branch for the unique rule
     assert text.count("green_trips.parquet") == 2
-    eager = q.check_report(model, staging_rules(model, zones))
+    eager = q.check_report(model, staging_rules(model, zones), persist=True)
     assert sorted(map(tuple, eager.collect())) == sorted(map(tuple, lazy.collect()))
