@@ -22,7 +22,7 @@ from meterline.session import shared_dir
 SENTINEL = -(2 ** 62)
 
 
-def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
+def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
                 max_iterations: int = 400, block: int = 15) -> DataFrame:
     """Stationary ranks (summing to 1) of the walk that follows an outgoing
     edge with probability ``damping`` (in proportion to its weight) and
