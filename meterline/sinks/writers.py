@@ -107,21 +107,31 @@ def layout_partitions(df: DataFrame) -> int:
 
 def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluster: str,
                                 location: str | None = None, partitions: int | None = None,
-                                split_by: Sequence[str] = ()) -> DataFrame:
+                                split_by: Sequence[str] = (), balanced: bool = True) -> DataFrame:
     """Store a table partitioned by one column and clustered by another.
 
-    Rows are range-partitioned on (partition, cluster, *split_by) and sorted
-    within each task by (partition, cluster), so every file holds rows
-    ordered by the cluster column and Parquet min/max statistics let readers
-    skip files.  Range boundaries come from a sample, so a partition value or
-    cluster value holding a large share of the rows is split over several
-    tasks (``split_by`` lets even one (partition, cluster) pair be split).
+    Rows are sorted within each write task by (partition, cluster), so every
+    file holds rows ordered by the cluster column and Parquet min/max
+    statistics let readers skip files.  Tasks are formed one of two ways:
+
+    * ``balanced`` (the default): range-partitioned on (partition, cluster,
+      *split_by).  The boundaries come from a sample, so a partition value
+      holding a large share of the rows is spread over several tasks, and
+      ``split_by`` spreads even a single large (partition, cluster) pair.
+      The sample costs one extra pass over the input.
+    * not balanced: hash-partitioned on the partition column, one task per
+      partition value and no extra pass; only for partition values of
+      bounded size.
+
     A rerun replaces the table.
     """
     spark = df.sparkSession
     n = partitions or layout_partitions(df)
-    laid_out = (df.repartitionByRange(n, partition, cluster, *split_by)
-                .sortWithinPartitions(partition, cluster))
+    if balanced:
+        spread = df.repartitionByRange(n, partition, cluster, *split_by)
+    else:
+        spread = df.repartition(n, partition)
+    laid_out = spread.sortWithinPartitions(partition, cluster)
     writer = laid_out.write.mode("overwrite").format("parquet").partitionBy(partition)
     if location:
         writer = writer.option("path", location)

@@ -119,3 +119,10 @@ def test_union_operators(spark):
     merged = concat_by_name([a, c])
     assert merged.columns == ["id", "s", "other"] and merged.count() == 3
     assert count_rows(a).first().rows == 2
+
+
+def test_unbalanced_layout_gives_same_rows(spark, scratch_dir):
+    df = spark.range(200).select((F.col("id") % 7).alias("p"), (F.col("id") % 5).alias("c"), "id")
+    a = writers.partitioned_clustered_table(df, "lay_a", "p", "c", os.path.join(scratch_dir, "a"))
+    b = writers.partitioned_clustered_table(df, "lay_b", "p", "c", os.path.join(scratch_dir, "b"), balanced=False)
+    assert sorted(map(tuple, a.select("p", "c", "id").collect())) == sorted(map(tuple, b.select("p", "c", "id").collect()))
