@@ -52,3 +52,28 @@ def test_chained_tables(spark, scratch_dir):
     out = chained_tables(spark, scratch_dir)
     assert [r.id for r in out.collect()] == [1]
     assert sorted(r.id for r in spark.table("first_model").collect()) == [1, 2]
+
+
+def test_company_csv_keeps_every_value_as_text(spark, scratch_dir):
+    from meterline.plans.prices import company_list_load, read_company_csv
+    path = os.path.join(scratch_dir, "companies.csv")
+    with open(path, "w") as f:
+        f.write("symbol,security,cik,founded,date_added\n"
+                "ABC,\"Abc, Inc.\",0000012345,1923 (1880),01/02/2003 (remark)\n"
+                "XYZ,Xyz,,,\n")
+    got = [tuple(r) for r in company_list_load(read_company_csv(spark, path)).collect()]
+    assert got == [("ABC", "Abc, Inc.", "0000012345", "1923 (1880)", "01/02/2003 (remark)"),
+                   ("XYZ", "Xyz", None, None, None)]
+
+
+def test_membership_default_and_freshness(spark):
+    from meterline.functions import in_set, null_default
+    from meterline.operators.quality import check_freshness
+    df = spark.createDataFrame([(3,), (None,), (5,)], "v bigint")
+    got = [tuple(r) for r in df.select(in_set("v", [3, 4]), null_default("v", 0)).collect()]
+    assert got == [(True, 3), (False, 0), (False, 5)]
+    loads = spark.createDataFrame([("a", dt.datetime(2024, 2, 29, 20)), ("b", dt.datetime(2024, 2, 29, 12))],
+                                  "service string, landed_at timestamp_ntz")
+    out = {r.service: (r.age_hours, r.status) for r in
+           check_freshness(loads, "landed_at", "2024-03-01 00:00:00", 6, ["service"]).collect()}
+    assert out == {"a": (4.0, "pass"), "b": (12.0, "error")}
