@@ -13,8 +13,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    """One raw table of the folder ``base``: ``{name}.parquet`` (a file or a
+    folder of files), or else a plain folder ``{name}``."""
+    path = table_path(base, name)
+    if not _exists(spark, path):
+        plain = f"{base.rstrip('/')}/{name}"
+        if _exists(spark, plain):
+            path = plain
+    return spark.read.parquet(path)
 
 
 def typed_bars(raw: DataFrame) -> DataFrame:

@@ -77,3 +77,13 @@ def test_membership_default_and_freshness(spark):
     out = {r.service: (r.age_hours, r.status) for r in
            check_freshness(loads, "landed_at", "2024-03-01 00:00:00", 6, ["service"]).collect()}
     assert out == {"a": (4.0, "pass"), "b": (12.0, "error")}
+
+
+def test_raw_tables_as_plain_folders(spark, scratch_dir):
+    from meterline.plans.trips import zero_fare_count_job
+    from tests.conftest import data_dir
+    base = os.path.join(scratch_dir, "lake")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "green_trips.parquet")).write.parquet(
+        os.path.join(base, "green_trips"))
+    expected = zero_fare_count_job(spark, data_dir("sf0.001")).first().trips
+    assert zero_fare_count_job(spark, base).first().trips == expected
