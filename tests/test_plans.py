@@ -58,3 +58,22 @@ def test_check_suite_reads_the_model_twice_at_most(spark):
     assert text.count("green_trips.parquet") == 2
     eager = q.check_report(model, staging_rules(model, zones), persist=True)
     assert sorted(map(tuple, eager.collect())) == sorted(map(tuple, lazy.collect()))
+
+
+def test_day_layout_splits_a_hot_zone_day_over_several_files(spark, scratch_dir):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from meterline.sinks.writers import partitioned_clustered_table
+    green = spark.read.parquet(f"{data_dir('sf0.01')}/green_trips.parquet")
+    # every row in one zone on one day
+    hot = (green.withColumn("pickup_date", F.lit("2023-01-01").cast("date"))
+           .withColumn("PULocationID", F.lit(161).cast("bigint")))
+    location = os.path.join(scratch_dir, "hot")
+    stored = partitioned_clustered_table(hot, "hot_day", "pickup_date", "PULocationID", location,
+                                         partitions=8, split_by=["lpep_pickup_datetime"])
+    assert stored.count() == green.count()
+    files = glob.glob(os.path.join(location, "pickup_date=2023-01-01", "part-*.parquet"))
+    assert len(files) > 1
