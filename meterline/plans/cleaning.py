@@ -90,5 +90,7 @@ def export_url(spark: SparkSession) -> str | None:
 
 
 def clean_green_trips_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned green trips; exported to the configured database when every
+    check on the output passes."""
     result = clean_and_export(read_trips(spark, base, "green"), export_url(spark), "green_taxi")
     return result.cleaned

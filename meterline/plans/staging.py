@@ -113,14 +113,17 @@ def trips_fact(staged: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
 # --- jobs over the raw tables ------------------------------------------------------
 
 def stage_green_trips_job(spark: SparkSession, base: str) -> DataFrame:
+    """The green staging model, stored as the view stg_green_tripdata."""
     return create_view(stage_trips(read_trips(spark, base, "green"), "green"), MODEL_NAMES["green"])
 
 
 def stage_yellow_trips_job(spark: SparkSession, base: str) -> DataFrame:
+    """The yellow staging model, stored as the view stg_yellow_tripdata."""
     return create_view(stage_trips(read_trips(spark, base, "yellow"), "yellow"), MODEL_NAMES["yellow"])
 
 
 def stage_green_trips_test_run_job(spark: SparkSession, base: str) -> DataFrame:
+    """The green staging model built as a test run: 100 rows."""
     return stage_trips(read_trips(spark, base, "green"), "green", is_test_run=True)
 
 

@@ -309,6 +309,7 @@ def top_tip_dropoff_zone(green: DataFrame, zones: DataFrame, pickup_zone: str |
 
 
 def zero_fare_count(green: DataFrame) -> DataFrame:
+    """Trips with a fare of exactly zero (-0.0 included, NULL not)."""
     return green.agg(F.count_if(F.col("fare_amount") == 0).alias("trips"))
 
 
