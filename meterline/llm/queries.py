@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import quality_rules
+from meterline.llm import quality_rules, simhash
 from meterline.sources.raw import read_table
 
 
@@ -20,3 +20,10 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules.score_quality(docs, keep=["doc_id"]).select(
         "doc_id", *[f"statistics.{c}" for c in counts],
         quality_rules.base_failed().alias("base_failed"), quality_rules.kept().alias("kept"), "p_good")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it is in."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
