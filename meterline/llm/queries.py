@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import quality_rules, simhash
+from meterline.llm import quality_rules, secret_scan, simhash
 from meterline.sources.raw import read_table
 
 
@@ -27,3 +27,20 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def secrets_found(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the plain patterns."""
+    docs = read_table(spark, base, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = ["assign", "access", "hex"]
+    return docs.select(
+        "doc_id",
+        *[F.size(F.filter("found", _of_kind(k))).cast("long").alias(f"n_{k}") for k in plain],
+        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
