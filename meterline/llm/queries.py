@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import quality_rules, secret_scan, simhash
+from meterline.llm import decontamination, quality_rules, secret_scan, simhash
 from meterline.sources.raw import read_table
 
 
@@ -44,3 +44,10 @@ def secrets_found(spark: SparkSession, base: str) -> DataFrame:
         *[F.size(F.filter("found", _of_kind(k))).cast("long").alias(f"n_{k}") for k in plain],
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold benchmark questions, also with changed values: one row per document and question."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontamination.find_questions(docs, read_table(spark, base, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("question_id").alias("item_id"), "windows", "share", "changed")
