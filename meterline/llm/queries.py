@@ -6,10 +6,12 @@ the operator's output, one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, quality_rules, secret_scan, simhash
+from meterline.llm import decontamination, quality_rules, secret_scan, sequence_packing, simhash
 from meterline.sources.raw import read_table
 
 
@@ -51,3 +53,17 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     found = decontamination.find_questions(docs, read_table(spark, base, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), F.col("question_id").alias("item_id"), "windows", "share", "changed")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    pieces = sequence_packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    return sequence_packing.place_pieces(pieces.select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "rank")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
