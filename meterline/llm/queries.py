@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, quality_rules, secret_scan, sequence_packing, simhash
+from meterline.llm import decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, warc
 from meterline.sources.raw import read_table
 
 
@@ -67,3 +67,18 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return sequence_packing.place_pieces(pieces.select(
         F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "rank")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents in order of their ids, then read each back by its id."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    store = token_store.write_store(docs, tokenizer_file("byte_bpe_50k.json"))
+    found = token_store.fetch(store, token_store.locate(store, docs.select("doc_id")))
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages into web archives and read every record back."""
+    archive = warc.write_archive(read_table(spark, base, "pages"))
+    return warc.read_archive(archive).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
