@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, warc
+from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, warc
+from meterline.llm.common import stored
 from meterline.sources.raw import read_table
 
 
@@ -82,3 +83,16 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     archive = warc.write_archive(read_table(spark, base, "pages"))
     return warc.read_archive(archive).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) for training, store them, and read them back."""
+    chats = stored(chat_format.format_chats(chat_format.as_chains(turns)), "chats")
+    read = chats.select(F.col("tree").alias("conv_id"), F.length("formatted").cast("long").alias("formatted_chars"),
+                        chat_format.read_turns(F.col("formatted")).alias("turns"),
+                        chat_format.learned_text(F.col("formatted"), F.col("learned")).alias("learned"))
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       "formatted_chars")
