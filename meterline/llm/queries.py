@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, warc
+from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, url_filter, warc
 from meterline.llm.common import stored
 from meterline.sources.raw import read_table
 
@@ -96,3 +96,19 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        "formatted_chars")
+
+
+#: Which hosts and paths to keep or to leave out.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to keep every page, by rules on its URL or else by what the URL looks like."""
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
