@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, token_store, url_filter, warc
+from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, suffix_dedup, token_store, url_filter, warc
 from meterline.llm.common import stored
 from meterline.sources.raw import read_table
 
@@ -112,3 +112,12 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether to keep every page, by rules on its URL or else by what the URL looks like."""
     pages = read_table(spark, base, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document without the passages of 400 bytes or more that occur again."""
+    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.octet_length("text").cast("long")
+    return suffix_dedup.without_repeats(docs).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).cast("long").alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
