@@ -29,7 +29,7 @@ PAYMENT_TYPE_OTHER = "EMPTY"
 TRIP_KEY_NULL_MARKER = "_null_"
 
 # Monthly trip files are named {service}_tripdata_{yyyy}-{mm}.{format}.
-FILE_NAME_PATTERN = r"^([A-Za-z0-9]+)_tripdata_(\d{4})-(\d{2})\.(.+)$"
+FILE_NAME_PATTERN = r"^([A-Za-z0-9]+)_tripdata_(\d{4})-(\d{2})(?:\.(.+))?$"
 FILE_KEY_FORMAT = "%s_tripdata_%04d-%02d"
 
 
@@ -64,8 +64,11 @@ def date_of(ts: Column | str) -> Column:
 
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from start to end; negative when end is earlier."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds on the clock from start to end; negative when end is earlier.
+
+    The difference of two wall-clock times is taken as such, so the hours that
+    a session's time zone skips or repeats don't matter."""
+    return (_col(end) - _col(start)).cast("bigint")
 
 
 def null_default(c: Column | str, value) -> Column:
@@ -91,8 +94,8 @@ def trip_key(vendor: Column | str, pickup: Column | str) -> Column:
     """Surrogate trip id: MD5 hex of '{vendor}-{pickup}', the pickup written as
     yyyy-MM-dd HH:mm:ss and a missing part written as '_null_'."""
     vendor_text = F.coalesce(_col(vendor).cast("string"), F.lit(TRIP_KEY_NULL_MARKER))
-    pickup_text = F.coalesce(F.date_format(_col(pickup), "yyyy-MM-dd HH:mm:ss"),
-                             F.lit(TRIP_KEY_NULL_MARKER))
+    # the timestamp's own text, as date_format would go through the session time zone
+    pickup_text = F.coalesce(F.substring(_col(pickup).cast("string"), 1, 19), F.lit(TRIP_KEY_NULL_MARKER))
     return F.md5(F.concat_ws("-", vendor_text, pickup_text))
 
 

@@ -16,7 +16,6 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.session import shared_dir
 
 
 def regression_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str,
@@ -32,7 +31,7 @@ def regression_pipeline(categorical: Sequence[str], numeric: Sequence[str], labe
     encoded = [f"{c}_vec" for c in categorical]
     stages = [OneHotEncoder(inputCols=list(categorical), outputCols=encoded, handleInvalid="keep")]
     stages.append(VectorAssembler(inputCols=encoded + list(numeric), outputCol="features",
-                                  handleInvalid="skip"))
+                                  handleInvalid="error"))
     if kind == "gbt":
         stages.append(GBTRegressor(featuresCol="features", labelCol=label, maxDepth=5, maxIter=30, seed=7))
     else:
@@ -60,13 +59,11 @@ def regression_metrics(scored: DataFrame, label: str, baseline: float,
 def fit_and_evaluate(data: DataFrame, pipeline: Pipeline, label: str, model_name: str,
                      test_fraction: float = 0.2, seed: int = 42,
                      save_to: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Split rows at random into training and held-out parts, fit on the
-    training part and report metrics on both parts (held-out metrics show
-    how the model does on rows it never saw)."""
-    shared_dir(data.sparkSession)
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
+    """Split rows by a hash of their columns into training and held-out parts,
+    fit on the training part and report metrics on both parts.  Copies of a row
+    fall on one side, so held-out metrics are about rows never seen."""
+    held_out = F.pmod(F.xxhash64(F.lit(seed), *data.columns), F.lit(10_000)) < int(10_000 * test_fraction)
+    train, test = data.where(~held_out), data.where(held_out)
     mean = train.agg(F.avg(label)).first()[0] or 0.0
     model = pipeline.fit(train)
     if save_to:

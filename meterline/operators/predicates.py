@@ -1,11 +1,9 @@
-"""Projections and row filters used by the jobs, with their NULL and NaN
-behaviour spelled out.  Each returns a lazy DataFrame whose filter Catalyst
-pushes into the scan."""
+"""Row filters with a rule that is easy to get wrong: how NULL, NaN and date-only
+bounds count.  Each filter reaches the scan."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,36 +12,6 @@ from pyspark.sql import functions as F
 from meterline.functions import nan_to_null
 
 
-def project(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """The given columns, or all of them."""
-    return df.select(*(cols or ["*"]))
-
-
-def literal_column(df: DataFrame, name: str, value, data_type: str | None = None) -> DataFrame:
-    """Add a constant column (a source tag, or a default for a column the
-    input lacks)."""
-    lit = F.lit(value)
-    return df.withColumn(name, lit.cast(data_type) if data_type else lit)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names the table does not have are skipped."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def filter_threshold(df: DataFrame, col: str, x) -> DataFrame:
-    """Rows with col strictly above x (NULL never passes)."""
-    return df.where(F.col(col) > x)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == value)
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
 def filter_all_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every column is above 0; NULL, NaN, zero and negatives fail
     (NaN compares above every number in Spark, so it is made NULL first)."""
@@ -55,21 +23,3 @@ def filter_timestamp_range(df: DataFrame, lo_col: str, lo: str, hi_col: str, hi:
     timestamps ('2023-06-30' means midnight at the start of that day)."""
     return df.where((F.col(lo_col) >= F.lit(lo).cast("timestamp_ntz"))
                     & (F.col(hi_col) <= F.lit(hi).cast("timestamp_ntz")))
-
-
-def filter_date_range(df: DataFrame, ts: str, first: str, last: str | None = None) -> DataFrame:
-    """Rows whose timestamp falls on the whole days first..last (inclusive).
-
-    Written as a half-open timestamp range so it reaches the Parquet scan as
-    a plain min/max filter on the timestamp column.
-    """
-    start = dt.date.fromisoformat(first)
-    end = dt.date.fromisoformat(last or first) + dt.timedelta(days=1)
-    return df.where((F.col(ts) >= F.lit(start.isoformat()).cast("timestamp_ntz"))
-                    & (F.col(ts) < F.lit(end.isoformat()).cast("timestamp_ntz")))
-
-
-def filter_any_differs(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
-    """Rows where at least one column differs from value (SQL OR of <>, so a
-    NULL column neither passes nor fails on its own)."""
-    return df.where(reduce(lambda a, b: a | b, [F.col(c) != value for c in cols]))

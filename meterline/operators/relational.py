@@ -14,9 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task; bigger ones are shuffle-joined.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row whose ``order`` columns (then all other
@@ -52,17 +49,6 @@ def concat_by_name(dfs: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(dfs))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after checking its size.
-
-    The check reads at most ``max_rows + 1`` rows.  A lookup above the bound is
-    returned unmarked and joined by shuffle (with adaptive skew handling).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_join(fact: DataFrame, dim: DataFrame, fk: str, pk: str, how: str = "inner",
                 prefix: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Equi-join a fact table to a lookup; NULL and unmatched keys drop out of
@@ -70,7 +56,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, fk: str, pk: str, how: str = "i
     cols = [c for c in (columns or dim.columns) if c != pk]
     renamed = dim.select(F.col(pk).alias(f"__{pk}"),
                          *[F.col(c).alias(f"{prefix}{c}" if prefix else c) for c in cols])
-    joined = fact.join(bounded_broadcast(renamed), F.col(fk) == F.col(f"__{pk}"), how)
+    joined = fact.join(renamed, F.col(fk) == F.col(f"__{pk}"), how)
     return joined.drop(f"__{pk}")
 
 
@@ -79,10 +65,9 @@ def two_role_join(fact: DataFrame, dim: DataFrame, roles: dict[str, str], pk: st
     """Join one lookup once per role (for example pickup and drop-off); the
     lookup's columns appear once per role under the prefix '{role}_'."""
     out = fact
-    checked = bounded_broadcast(dim)
     for role, fk in roles.items():
         cols = [c for c in (columns or dim.columns) if c != pk]
-        renamed = checked.select(F.col(pk).alias(f"__{role}_key"),
+        renamed = dim.select(F.col(pk).alias(f"__{role}_key"),
                                  *[F.col(c).alias(f"{role}_{c}") for c in cols])
         out = out.join(renamed, F.col(fk) == F.col(f"__{role}_key"), how).drop(f"__{role}_key")
     return out
@@ -90,36 +75,11 @@ def two_role_join(fact: DataFrame, dim: DataFrame, roles: dict[str, str], pk: st
 
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Rows whose non-NULL key has no parent row."""
-    keys = bounded_broadcast(parent.select(F.col(pk).alias("__pk")).distinct())
+    keys = parent.select(F.col(pk).alias("__pk")).distinct()
     return (child.where(F.col(fk).isNotNull())
             .join(keys, F.col(fk) == F.col("__pk"), "left_anti"))
 
 
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def count_matching(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
-    """One row with the number of rows meeting each predicate, in one pass."""
-    return df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name)
-                    for name, p in predicates.items()])
-
-
-def group_agg(df: DataFrame, keys: Sequence[str | Column], **aggs: Column) -> DataFrame:
-    """Grouped aggregate with named outputs."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
-def filter_groups(grouped: DataFrame, predicate: Column) -> DataFrame:
-    """Keep aggregated rows meeting a condition (SQL HAVING)."""
-    return grouped.where(predicate)
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def top_k(df: DataFrame, metric: str, k: int = 1, tie_break: Sequence[str] = ()) -> DataFrame:
     """Rows with the highest metric, NULLs last, ties broken by the given
     columns ascending.  Planned as a per-task top-k plus a final merge."""
@@ -137,11 +97,6 @@ def rank_groups(df: DataFrame, metric: str, tie_break: Sequence[str] = (), name:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def head_rows(df: DataFrame, n: int) -> DataFrame:
-    """First n rows, for a preview."""
-    return df.limit(n)
-
-
 def test_run_limit(df: DataFrame, is_test_run: bool, n: int = 100,
                    order: Sequence[str] | None = None) -> DataFrame:
     """Cap a model at n rows when the test-run flag is on; ordered by the given

@@ -1,9 +1,7 @@
 """Cleaning green trips for export: keep plausible trips, rename the id
 columns, add the pickup date, check the output and export it to a database.
 
-The counts before cleaning and the checks of the output are taken in one
-aggregate over the raw rows (a cleaned row is a raw row that passes the
-filter), so checking costs one scan and the export a second one.
+The output is checked before anything is exported.
 """
 
 from __future__ import annotations
@@ -11,10 +9,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions import nan_to_null
+from meterline.operators.predicates import filter_all_positive
+from meterline.operators.quality import Check, ChecksFailed, forbidden, transform_with_checks
 from meterline.sinks.writers import jdbc_replace
 from meterline.sources.raw import read_trips
 
@@ -28,15 +27,25 @@ FORBIDDEN_VENDORS = (3, 4)
 EXPORT_URL_SETTING = "meterline.export.jdbcUrl"
 
 
-def keep_condition() -> Column:
+def keep_plausible(raw: DataFrame) -> DataFrame:
     """Positive passenger count and distance (NULL, NaN, zero and negative fail)."""
-    return F.coalesce((F.col("passenger_count") > 0) & (nan_to_null("trip_distance") > 0), F.lit(False))
+    return filter_all_positive(raw, ["passenger_count", "trip_distance"])
 
 
-def clean_trips(raw: DataFrame, pickup: str = "lpep_pickup_datetime") -> DataFrame:
+def rename_and_date(trips: DataFrame, pickup: str = "lpep_pickup_datetime") -> DataFrame:
+    return trips.withColumnsRenamed(CLEAN_RENAMES).withColumn("lpep_pickup_date", F.to_date(pickup))
+
+
+def clean_trips(raw: DataFrame) -> DataFrame:
     """Kept trips with renamed ids and the pickup date; copies are kept."""
-    return (raw.where(keep_condition()).withColumnsRenamed(CLEAN_RENAMES)
-            .withColumn("lpep_pickup_date", F.to_date(pickup)))
+    return rename_and_date(keep_plausible(raw))
+
+
+def output_checks(cleaned: DataFrame) -> list[Check]:
+    """No zero passengers, no zero distance, no vendor 3 or 4."""
+    return [forbidden("zero_passengers", "passenger_count", F.col("passenger_count") == 0),
+            forbidden("zero_distance", "trip_distance", F.col("trip_distance") == 0),
+            forbidden("vendor_3_or_4", "vendor_id", F.col("vendor_id").isin(list(FORBIDDEN_VENDORS)))]
 
 
 @dataclass
@@ -52,30 +61,18 @@ def clean_and_export(raw: DataFrame, url: str | None, table: str,
                      properties: dict[str, str] | None = None) -> CleanResult:
     """Clean, check and (when every check passes) export, replacing the table.
 
-    Checks on the output: no zero passengers, no zero distance, no vendor 3
-    or 4.  A failing check names itself in the result and nothing is
-    exported.
+    A failing check names itself in the result and nothing is exported.
     """
-    keep = keep_condition()
-    counts = raw.agg(
-        F.count_if(F.col("passenger_count") == 0).alias("zero_passengers"),
-        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
-        F.count_if(keep & (F.col("passenger_count") == 0)).alias("out_zero_passengers"),
-        F.count_if(keep & (F.col("trip_distance") == 0)).alias("out_zero_distance"),
-        F.count_if(keep & F.col("VendorID").isin(list(FORBIDDEN_VENDORS))).alias("out_vendor_3_or_4"),
-    ).first()
-    log.info("before cleaning: %d rows with zero passengers, %d with zero distance",
-             counts["zero_passengers"], counts["zero_distance"])
-    failing = [name for name in ("zero_passengers", "zero_distance", "vendor_3_or_4")
-               if counts[f"out_{name}"] > 0]
-    cleaned = clean_trips(raw)
-    exported = False
-    if failing:
-        log.warning("export skipped, failing checks: %s", ", ".join(failing))
-    elif url:
+    before = raw.agg(F.count_if(F.col("passenger_count") == 0), F.count_if(F.col("trip_distance") == 0)).first()
+    log.info("before cleaning: %d rows with zero passengers, %d with zero distance", *before)
+    try:
+        cleaned, _ = transform_with_checks(raw, [keep_plausible, rename_and_date], output_checks)
+    except ChecksFailed as failed:
+        log.warning("export skipped, %s", failed)
+        return CleanResult(clean_trips(raw), *before, [rule.partition("(")[0] for rule in failed.failing], False)
+    if url:
         jdbc_replace(cleaned, url, table, properties=properties)
-        exported = True
-    return CleanResult(cleaned, counts["zero_passengers"], counts["zero_distance"], failing, exported)
+    return CleanResult(cleaned, *before, [], bool(url))
 
 
 def export_url(spark: SparkSession) -> str | None:

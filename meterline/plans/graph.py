@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.graph import damped_rank
-from meterline.operators.relational import bounded_broadcast
 from meterline.plans.trips import both_services
 from meterline.sources.raw import read_trips, read_zones
 
@@ -20,10 +19,9 @@ def zone_flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) ->
     zone pair however many trips there are.
     """
     ids = zones.select(F.col("LocationID").alias("id")).distinct()
-    known = bounded_broadcast(ids)
     edges = (trips.select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-             .join(known.withColumnRenamed("id", "src"), "src")
-             .join(known.withColumnRenamed("id", "dst"), "dst")
+             .join(ids.withColumnRenamed("id", "src"), "src")
+             .join(ids.withColumnRenamed("id", "dst"), "dst")
              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     ranks = damped_rank(ids, edges, damping)
     return ranks.select(F.col("id").alias("LocationID"), "rank")

@@ -8,19 +8,20 @@ parses the day, so every job below starts from typed bars.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions import symbol_from_path
-from meterline.operators.relational import bounded_broadcast
 from meterline.schemas import BAR_COLUMNS, BAR_CSV_SCHEMA, REPORT_COLUMNS
 from meterline.session import fresh_dir, run_dir
 from meterline.sinks.writers import (
     keyed_directory_sink, partitioned_clustered_table, rename_part_files,
     single_file_sink)
 from meterline.sources.files import csv_scan_typed
-from meterline.sources.raw import read_bars, read_table, typed_bars
+from meterline.sources.raw import landed_bar_path, read_bars, read_table, typed_bars
 
 DEFAULT_THRESHOLD = 40.0
 
@@ -91,15 +92,15 @@ def price_daily_return(bars: DataFrame) -> DataFrame:
     return with_prev.withColumn("daily_return", ret)
 
 
-def symbol_yearly_summary(bars: DataFrame) -> DataFrame:
-    """Per symbol and year, from de-duplicated bars: trading span, price range,
+def symbol_yearly_summary(raw_bars: DataFrame) -> DataFrame:
+    """Per symbol and year, from landed bars without whole-row copies: trading span, price range,
     traded volume, dividends and the number of split days.
 
     Two aggregation levels: per (Org, Date) first, then per (Org, year), so
-    the distinct counts need no separate pass.
+    the distinct counts need no separate pass.  The same bar under two paths
+    is no copy.
     """
-    unique = bars.distinct()
-    per_day = unique.groupBy("Org", "Date").agg(
+    per_day = typed_bars(raw_bars.distinct()).groupBy("Org", "Date").agg(
         F.min("Low").alias("low"), F.max("High").alias("high"),
         F.sum("Volume").alias("volume"), F.sum("Dividends").alias("dividends"),
         F.max(F.coalesce(F.col("StockSplits") > 0, F.lit(False))).alias("split_day"))
@@ -111,17 +112,17 @@ def symbol_yearly_summary(bars: DataFrame) -> DataFrame:
         F.count_if(F.col("split_day") & F.col("Date").isNotNull()).cast("bigint").alias("splits")))
 
 
-def sector_daily_volume(bars: DataFrame, companies: DataFrame) -> DataFrame:
+def sector_daily_volume(raw_bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily traded volume and trading-symbol count per sector.
 
-    Whole-row copies of bars are removed, bars are joined to the company list
-    on the exact symbol (bars without a company drop out), and volume is
+    Landed bars without whole-row copies are joined to the company list on the exact
+    symbol (bars without a company drop out), and volume is
     summed per (sector, day).  The join happens after a per-(Org, Date)
     pre-aggregation, so only one row per symbol and day crosses it.
     """
-    per_symbol_day = (bars.distinct().groupBy("Org", "Date")
+    per_symbol_day = (typed_bars(raw_bars.distinct()).groupBy("Org", "Date")
                       .agg(F.sum("Volume").alias("volume")))
-    sectors = bounded_broadcast(companies.select(F.col("symbol").alias("Org"), "gics_sector"))
+    sectors = companies.select(F.col("symbol").alias("Org"), "gics_sector")
     joined = per_symbol_day.join(sectors, "Org", "inner")
     return joined.groupBy("gics_sector", "Date").agg(
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"),
@@ -174,7 +175,7 @@ def price_history_extract(bars: DataFrame, out_root: str, symbols: Sequence[str]
 
     def target(folder: str) -> str:
         parts = dict(p.split("=", 1) for p in folder.split("/"))
-        org, year = parts["Org"], parts["year"]
+        org, year = unquote(parts["Org"]), parts["year"]  # the writer escapes some characters
         return f"{out_root}/raw/{org}/{org}_{year}.csv"
 
     rename_part_files(spark, staged, target)
@@ -186,9 +187,7 @@ def read_landed_bars(spark: SparkSession, pattern: str) -> DataFrame:
     """Landed bar CSV files read with the fixed bar schema; the symbol comes
     from each file's folder."""
     raw = csv_scan_typed(spark, pattern, BAR_CSV_SCHEMA)
-    with_path = raw.withColumn("path", F.regexp_extract(F.col("_metadata.file_path"),
-                                                        r"(raw/[^/]+/[^/]+)$", 1))
-    return typed_bars(with_path)
+    return typed_bars(raw.withColumn("path", landed_bar_path()))
 
 
 def price_csv_to_parquet(spark: SparkSession, csv_pattern: str, out_root: str) -> DataFrame:
@@ -197,7 +196,9 @@ def price_csv_to_parquet(spark: SparkSession, csv_pattern: str, out_root: str) -
     replaces only those symbols' directories.  Returns the Parquet read back."""
     bars = read_landed_bars(spark, csv_pattern)
     keyed_directory_sink(bars, out_root, ["Org"])
-    return spark.read.parquet(out_root).select(*BAR_COLUMNS)
+    # with a schema, or symbols of digits only would be read as numbers
+    schema = T.StructType([T.StructField("Org", T.StringType()), T.StructField("Date", T.DateType()), *BAR_CSV_SCHEMA.fields[1:]])
+    return spark.read.schema(schema).parquet(out_root).select(*BAR_COLUMNS)
 
 
 # --- jobs over the raw tables -------------------------------------------------
@@ -237,11 +238,11 @@ def price_daily_return_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def symbol_yearly_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return symbol_yearly_summary(read_bars(spark, base))
+    return symbol_yearly_summary(read_table(spark, base, "price_bars"))
 
 
 def sector_daily_volume_job(spark: SparkSession, base: str) -> DataFrame:
-    return sector_daily_volume(read_bars(spark, base), read_table(spark, base, "companies"))
+    return sector_daily_volume(read_table(spark, base, "price_bars"), read_table(spark, base, "companies"))
 
 
 def symbol_coverage_job(spark: SparkSession, base: str) -> DataFrame:

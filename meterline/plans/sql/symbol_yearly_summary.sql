@@ -1,5 +1,6 @@
-WITH {typed_bars},
-u AS (SELECT DISTINCT * FROM bars)
+WITH price_bars AS (SELECT DISTINCT * FROM price_bars),
+{typed_bars},
+u AS (SELECT * FROM bars)
 SELECT Org, CAST(year(Date) AS INTEGER) AS year,
        min(Date) AS first_date, max(Date) AS last_date,
        count(DISTINCT Date) AS trading_days,

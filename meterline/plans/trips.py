@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import (
     date_of, duration_seconds, nan_to_null, payment_type_code, payment_type_label)
+from meterline.operators.predicates import filter_timestamp_range
 from meterline.operators.relational import (
     concat_by_name, lookup_join, orphan_rows, rank_groups, top_k, two_role_join)
 from meterline.schemas import dropoff_column, pickup_column
@@ -129,11 +130,11 @@ def approx_top_pickup_zones(trips: DataFrame, share: float = 0.0075) -> DataFram
     The default share sits between the 0.5% a reported zone must exceed and
     the 1% at which it must be reported.
     """
-    per_zone = (trips.where(F.col("PULocationID").isNotNull())
-                .groupBy("service", "PULocationID").agg(F.count(F.lit(1)).alias("est_trips")))
-    totals = trips.groupBy("service").agg(F.count(F.lit(1)).alias("_rows"))
-    return (per_zone.join(F.broadcast(totals), "service")
-            .where(F.col("est_trips") >= F.col("_rows") * share)
+    per_zone = trips.groupBy("service", "PULocationID").agg(F.count(F.lit(1)).alias("est_trips"))
+    # one row per zone is left, the NULL zone included, so the totals cost no second read
+    rows = F.sum("est_trips").over(Window.partitionBy("service"))
+    return (per_zone.withColumn("_rows", rows)
+            .where(F.col("PULocationID").isNotNull() & (F.col("est_trips") >= F.col("_rows") * share))
             .select("service", "PULocationID", "est_trips"))
 
 
@@ -163,7 +164,7 @@ def duplicate_trip_rows(raw: DataFrame, service: str) -> DataFrame:
     keyed = F.col("VendorID").isNotNull()
     return grouped.agg(
         F.lit(service).alias("service"),
-        F.sum("_n").cast("bigint").alias("trip_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("trip_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.coalesce(F.sum(F.when(keyed, F.col("_n"))), F.lit(0)).cast("bigint").alias("keyed_rows"),
         F.count_distinct(F.when(keyed, F.struct("VendorID", pickup))).cast("bigint").alias("distinct_keys"))
@@ -184,12 +185,13 @@ def late_trip_rows(trips: DataFrame) -> DataFrame:
 
 def orphan_trip_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per (service, role, location id) whose non-NULL id has no zone."""
+    pairs = trips.groupBy("service", *LOCATION_ROLES.values()).agg(F.count(F.lit(1)).alias("n"))
     roles = F.explode(F.array(*[
         F.struct(F.lit(role).alias("role"), F.col(col).alias("location_id"))
         for role, col in LOCATION_ROLES.items()])).alias("_r")
-    ids = trips.select("service", roles).select("service", "_r.role", "_r.location_id")
-    missing = orphan_rows(ids, zones, "location_id", "LocationID")
-    return missing.groupBy("service", "role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
+    counts = (pairs.select("service", roles, "n").groupBy("service", "_r.role", "_r.location_id")
+              .agg(F.sum("n").cast("bigint").alias("trips")))
+    return orphan_rows(counts, zones, "location_id", "LocationID").select("service", "role", "location_id", "trips")
 
 
 def trip_condition_counts(raw: DataFrame) -> DataFrame:
@@ -257,10 +259,9 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def trips_within_day(green: DataFrame, day: str) -> DataFrame:
     """Trips with pickup at or after the day's midnight and drop-off at or
     before 23:59:59 of the same day (exactly these two bounds)."""
-    lo = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{day} 23:59:59").cast("timestamp_ntz")
-    return (green.where((F.col("lpep_pickup_datetime") >= lo) & (F.col("lpep_dropoff_datetime") <= hi))
-            .agg(F.count(F.lit(1)).alias("trips")))
+    within = filter_timestamp_range(green, "lpep_pickup_datetime", f"{day} 00:00:00",
+                                    "lpep_dropoff_datetime", f"{day} 23:59:59")
+    return within.agg(F.count(F.lit(1)).alias("trips"))
 
 
 def daily_max_duration(green: DataFrame) -> DataFrame:
@@ -316,9 +317,8 @@ def zero_fare_count(green: DataFrame) -> DataFrame:
 def distinct_pickup_locations(green: DataFrame, lo: str, hi: str) -> DataFrame:
     """Distinct pickup ids with lo <= pickup <= hi, bounds read as timestamps
     (a date-only bound means that day's midnight)."""
-    ts = F.col("lpep_pickup_datetime")
-    return (green.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts <= F.lit(hi).cast("timestamp_ntz")))
-            .select("PULocationID").distinct())
+    pickup = "lpep_pickup_datetime"
+    return filter_timestamp_range(green, pickup, lo, pickup, hi).select("PULocationID").distinct()
 
 
 def trips_with_zones(green: DataFrame, zones: DataFrame) -> DataFrame:

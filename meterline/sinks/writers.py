@@ -59,8 +59,9 @@ def keyed_directory_sink(df: DataFrame, root: str, keys: Sequence[str], fmt: str
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """Write headered CSV."""
-    writer = df.write.mode(mode).option("header", True)
+    """Write headered CSV, with blanks around texts kept."""
+    writer = (df.write.mode(mode).option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -89,54 +90,22 @@ def create_table_as(df: DataFrame, name: str, replace: bool = True,
     return df.sparkSession.table(name)
 
 
-# Target bytes (as estimated by the optimizer) written by one task of a layout.
-BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
-
-
-def layout_partitions(df: DataFrame) -> int:
-    """Number of write tasks: at least the configured shuffle width, and
-    enough that each task writes about ``BYTES_PER_WRITE_TASK`` by the
-    optimizer's size estimate (read from the plan, nothing is executed)."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return configured
-    return max(configured, -(-size // BYTES_PER_WRITE_TASK))
-
-
 def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluster: str,
-                                location: str | None = None, partitions: int | None = None,
-                                split_by: Sequence[str] = (), balanced: bool = True) -> DataFrame:
+                                location: str | None = None) -> DataFrame:
     """Store a table partitioned by one column and clustered by another.
 
-    Rows are sorted within each write task by (partition, cluster), so every
-    file holds rows ordered by the cluster column and Parquet min/max
-    statistics let readers skip files.  Tasks are formed one of two ways:
-
-    * ``balanced`` (the default): range-partitioned on (partition, cluster,
-      *split_by).  The boundaries come from a sample, so a partition value
-      holding a large share of the rows is spread over several tasks, and
-      ``split_by`` spreads even a single large (partition, cluster) pair.
-      The sample costs one extra pass over the input.
-    * not balanced: hash-partitioned on the partition column, one task per
-      partition value and no extra pass; only for partition values of
-      bounded size.
-
-    A rerun replaces the table.
+    Spark rebalances the rows by the partition column: small values share a
+    task and a large one is split over several, by the sizes seen in the
+    shuffle itself, so the input is read once.  Rows are sorted within each
+    task by (partition, cluster), so Parquet min/max statistics let readers
+    skip files.  A rerun replaces the table.
     """
-    spark = df.sparkSession
-    n = partitions or layout_partitions(df)
-    if balanced:
-        spread = df.repartitionByRange(n, partition, cluster, *split_by)
-    else:
-        spread = df.repartition(n, partition)
-    laid_out = spread.sortWithinPartitions(partition, cluster)
+    laid_out = df.hint("rebalance", partition).sortWithinPartitions(partition, cluster)
     writer = laid_out.write.mode("overwrite").format("parquet").partitionBy(partition)
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
-    return spark.table(name)
+    return df.sparkSession.table(name)
 
 
 def date_partitioned_table(df: DataFrame, name: str, ts: str, cluster: str,
@@ -158,11 +127,18 @@ def temp_view_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str) ->
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Store a model as a session view named by the caller."""
+    """Name a model as a view of this session."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def stored_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Store a query as a catalog view, replacing an older one.  Other sessions
+    read it by name, and it follows the tables it reads."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
+    return spark.table(name)
+
+
 def jdbc_create_table(df: DataFrame, url: str, table: str,
                       properties: dict[str, str] | None = None) -> None:
     """Replace a database table with an empty one of the DataFrame's schema."""
@@ -189,11 +165,33 @@ def jdbc_replace(df: DataFrame, url: str, table: str, batch: int = 100_000,
     writer.jdbc(url, table, mode="overwrite", properties=properties or {})
 
 
-def jdbc_read(spark: SparkSession, url: str, table: str,
-              properties: dict[str, str] | None = None) -> DataFrame:
+def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              predicates: Sequence[str] | None = None) -> DataFrame:
     """A database table; TIMESTAMP columns are read as wall-clock values
-    (``timestamp_ntz``), independent of the session time zone."""
-    return spark.read.option("preferTimestampNTZ", True).jdbc(url, table, properties=properties or {})
+    (``timestamp_ntz``), independent of the session time zone.
+
+    ``predicates`` are SQL conditions that together cover every row once; each
+    is read by its own task.  Without them one task reads the whole table."""
+    reader = spark.read.option("preferTimestampNTZ", True)
+    if predicates:
+        return reader.jdbc(url, table, predicates=list(predicates), properties=properties or {})
+    return reader.jdbc(url, table, properties=properties or {})
+
+
+def month_predicates(column: str, first: str, last: str) -> list[str]:
+    """Conditions that split a table by the months first..last (yyyy-mm) of a
+    timestamp column, with one more for everything else, NULL included."""
+    year, month = map(int, first.split("-"))
+    months = []
+    while f"{year:04d}-{month:02d}" <= last:
+        months.append(f"{year:04d}-{month:02d}-01 00:00:00")
+        year, month = (year, month + 1) if month < 12 else (year + 1, 1)
+    bounds = [*months, f"{year:04d}-{month:02d}-01 00:00:00"]
+    at = "{column} {op} TIMESTAMP('{value}')"
+    within = [" AND ".join([at.format(column=column, op=">=", value=a), at.format(column=column, op="<", value=b)])
+              for a, b in zip(bounds, bounds[1:])]
+    return [*within, " OR ".join([at.format(column=column, op="<", value=bounds[0]),
+                                  at.format(column=column, op=">=", value=bounds[-1]), f"{column} IS NULL"])]
 
 
 def rename_part_files(spark: SparkSession, staged_root: str, target_for) -> list[str]:

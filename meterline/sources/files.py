@@ -58,92 +58,11 @@ def csv_scan_inferred(spark: SparkSession, paths: str | Iterable[str],
     return reader.csv(_paths(paths))
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names in the header line of one CSV file (reads that line only)."""
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
-
-
-def csv_scan_by_header(spark: SparkSession, paths: Sequence[str], types: dict[str, str] | None = None,
-                       timestamp_cols: Sequence[str] = (), timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-                       **options) -> DataFrame:
-    """Read several headered CSV files as one table, matching columns by name.
-
-    Files are grouped by their header (the CSV reader itself matches columns
-    by position, so files with the same columns in another order must not
-    share a scan); each group is one scan, the groups are unioned by name with
-    missing columns as NULL, and then columns named in ``types`` are cast
-    (unknown names are ignored) and ``timestamp_cols`` parsed.
-    """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(csv_header(spark, path), []).append(path)
-    parts = [csv_scan_untyped(spark, files, **options) for files in groups.values()]
-    df = parts[0]
-    for part in parts[1:]:
-        df = df.unionByName(part, allowMissingColumns=True)
-    casts = {c: F.col(c).try_cast(t) for c, t in (types or {}).items() if c in df.columns}
-    casts.update({c: F.try_to_timestamp(F.col(c), F.lit(timestamp_format)).cast("timestamp_ntz")
-                  for c in timestamp_cols if c in df.columns})
-    return df.withColumns(casts) if casts else df
-
-
 def parquet_scan(spark: SparkSession, *paths: str) -> DataFrame:
     """Parquet file(s), directory or glob; the schema comes from the footers."""
     return spark.read.parquet(*paths)
 
 
-def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Add the base name of the file each row was read from."""
-    return df.withColumn(name, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-
-
-def with_source_path(df: DataFrame, name: str = "source_path") -> DataFrame:
-    """Add the full path of the file each row was read from."""
-    return df.withColumn(name, F.col("_metadata.file_path"))
-
-
-def _widen(types: Sequence[T.DataType]) -> T.DataType:
-    """Common type of one column across files: numbers widen to the widest
-    numeric type seen, anything else to string."""
-    distinct = {t.simpleString(): t for t in types}
-    if len(distinct) == 1:
-        return next(iter(distinct.values()))
-    order = ["tinyint", "smallint", "int", "bigint", "float", "double"]
-    if all(name in order for name in distinct):
-        return distinct[max(distinct, key=order.index)]
-    return T.StringType()
-
-
-def parquet_scan_drifting(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Read Parquet files whose column types differ between files.
-
-    Spark cannot read BIGINT and DOUBLE versions of one column in a single
-    scan, so files are grouped by their footer schema (a metadata read per
-    file, no data), each group is read in one scan, and the groups are unioned
-    by name after casting every column to its widened type.  The plan holds
-    one scan per distinct schema, not one per file.
-    """
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path in files:
-        schema = spark.read.parquet(path).schema
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    columns: dict[str, list[T.DataType]] = {}
-    for schema, _ in groups.values():
-        for field in schema.fields:
-            columns.setdefault(field.name, []).append(field.dataType)
-    target = {name: _widen(types) for name, types in columns.items()}
-    parts = []
-    for schema, paths in groups.values():
-        part = spark.read.schema(schema).parquet(*paths)
-        parts.append(part.select([
-            (F.col(c).cast(target[c]) if c in part.columns else F.lit(None).cast(target[c])).alias(c)
-            for c in target]))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
     """Files matching a glob, on any Hadoop-compatible file system (metadata
     only: the names are listed, no data is read)."""

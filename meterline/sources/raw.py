@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import day_from_text, nan_to_null, symbol_from_path
@@ -30,6 +30,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_bar_path() -> Column:
+    """``raw/{symbol}/{file}`` of the bar file that a row was read from, as written:
+    Spark gives file paths encoded as a URI."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"(raw/[^/]+/[^/]+)$", 1)
+
+
 def typed_bars(raw: DataFrame) -> DataFrame:
     """Bars as landed (path, Date text, prices ...) to the typed bar layout.
 

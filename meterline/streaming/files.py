@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.plans.landing import CSV_OPTIONS, landed_patterns
 from meterline.schemas import BAR_CSV_SCHEMA, TRIP_SCHEMAS
-from meterline.sources.raw import typed_bars
+from meterline.sources.raw import landed_bar_path, typed_bars
 
 DEFAULT_FILES_PER_BATCH = 4
 
@@ -42,5 +42,4 @@ def stream_landed_bars(spark: SparkSession, pattern: str,
     """Landed bar CSV files as a stream of typed bars (symbol from the path)."""
     raw = (spark.readStream.schema(BAR_CSV_SCHEMA).option("header", True)
            .option("maxFilesPerTrigger", files_per_batch).csv(pattern))
-    with_path = raw.withColumn("path", F.regexp_extract(F.col("_metadata.file_path"), r"(raw/[^/]+/[^/]+)$", 1))
-    return typed_bars(with_path)
+    return typed_bars(raw.withColumn("path", landed_bar_path()))

@@ -1,14 +1,21 @@
 import datetime as dt
 
+import pytest
+
 from meterline.plans import prices
 from meterline.sources.raw import typed_bars
+from meterline.streaming.jobs import streaming_price_report
 
 RAW = "path string, Date string, Open double, High double, Low double, Close double, Volume bigint, " \
       "Dividends double, StockSplits double"
 
 
+def raw_bars(spark, rows):
+    return spark.createDataFrame(rows, RAW)
+
+
 def bars(spark, rows):
-    return typed_bars(spark.createDataFrame(rows, RAW))
+    return typed_bars(raw_bars(spark, rows))
 
 
 def test_report_collapses_copies_and_keeps_revisions(spark):
@@ -61,5 +68,22 @@ def test_yearly_summary_counts_split_days_and_revised_volume(spark):
             (p, "2023-03-03", 1.0, 5.0, 0.5, 2.0, 10, 0.0, 2.0),
             (p, "2023-03-06", 1.0, 6.0, 0.7, 2.0, 10, 0.5, 0.0),
             (p, "2023-03-06", 1.0, 6.0, 0.7, 2.5, 10, 0.5, 0.0)]
-    r = prices.symbol_yearly_summary(bars(spark, rows)).collect()[0]
+    r = prices.symbol_yearly_summary(raw_bars(spark, rows)).collect()[0]
     assert (r.trading_days, r.low, r.high, r.volume, r.dividends, r.splits) == (2, 0.5, 6.0, 30, 1.0, 1)
+
+
+def test_same_bar_under_two_paths_is_no_copy(spark):
+    rows = [(f"raw/AAA/AAA_{year}.csv", "2023-03-03", 1.0, 5.0, 0.5, 2.0, 10, 0.0, 0.0) for year in (2022, 2023, 2023)]
+    assert prices.symbol_yearly_summary(raw_bars(spark, rows)).first().volume == 20
+
+
+@pytest.mark.parametrize("symbols", [["^GSPC", "A B", "X+Y", "P%5E"], ["0700", "7203"]])
+def test_symbols_survive_landing_and_typing_as_written(spark, scratch_dir, symbols):
+    rows = [(f"raw/{s}/{s}_2023.csv", "2023-03-03", 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0) for s in symbols]
+    landed = prices.price_history_extract(bars(spark, rows), f"{scratch_dir}/csv")
+    assert sorted(r.Org for r in landed.collect()) == sorted(symbols)
+    pattern = f"{scratch_dir}/csv/raw/*/*.csv"
+    typed = prices.price_csv_to_parquet(spark, pattern, f"{scratch_dir}/typed")
+    assert sorted(r.Org for r in typed.collect()) == sorted(symbols)
+    report = streaming_price_report(spark, pattern, f"{scratch_dir}/report", f"{scratch_dir}/progress")
+    assert sorted(r.Org for r in report.collect()) == sorted(symbols)

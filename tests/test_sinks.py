@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -92,12 +93,11 @@ def test_jdbc_create_then_append_in_batches(spark):
 
 
 def test_csv_temp_view_and_warehouse_writers(spark, scratch_dir):
-    df = spark.createDataFrame([(1, "a b "), (2, None)], "id int, s string")
+    df = spark.createDataFrame([(1, " a b "), (2, None)], "id int, s string")
     out = os.path.join(scratch_dir, "csv")
     writers.csv_sink(df, out)
     back = spark.read.option("header", True).schema("id int, s string").csv(out)
-    assert sorted(tuple(r) for r in back.collect()) == [(1, "a b"), (2, None)] or \
-        sorted(tuple(r) for r in back.collect()) == [(1, "a b "), (2, None)]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, " a b "), (2, None)]
     writers.repartition_sink(df, os.path.join(scratch_dir, "three"), 3)
     assert len(glob.glob(os.path.join(scratch_dir, "three", "part-*"))) <= 3
     joined = writers.temp_view_sql(spark, {"a": df, "b": df}, "SELECT a.id FROM a JOIN b ON a.id = b.id")
@@ -110,7 +110,7 @@ def test_csv_temp_view_and_warehouse_writers(spark, scratch_dir):
 
 
 def test_union_operators(spark):
-    from meterline.operators.relational import concat_by_name, count_rows, union_all, union_distinct
+    from meterline.operators.relational import concat_by_name, union_all, union_distinct
     a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, s string")
     b = spark.createDataFrame([(1, "x"), (2, None)], "id int, s string")
     assert union_distinct([a, b]).count() == 2
@@ -118,11 +118,23 @@ def test_union_operators(spark):
     c = spark.createDataFrame([("y", 3)], "s string, other int")
     merged = concat_by_name([a, c])
     assert merged.columns == ["id", "s", "other"] and merged.count() == 3
-    assert count_rows(a).first().rows == 2
 
 
-def test_unbalanced_layout_gives_same_rows(spark, scratch_dir):
+def test_partitioned_table_holds_all_rows_sorted_in_each_file(spark, scratch_dir):
     df = spark.range(200).select((F.col("id") % 7).alias("p"), (F.col("id") % 5).alias("c"), "id")
-    a = writers.partitioned_clustered_table(df, "lay_a", "p", "c", os.path.join(scratch_dir, "a"))
-    b = writers.partitioned_clustered_table(df, "lay_b", "p", "c", os.path.join(scratch_dir, "b"), balanced=False)
-    assert sorted(map(tuple, a.select("p", "c", "id").collect())) == sorted(map(tuple, b.select("p", "c", "id").collect()))
+    stored = writers.partitioned_clustered_table(df, "layout", "p", "c", os.path.join(scratch_dir, "layout"))
+    assert sorted(map(tuple, stored.select("p", "c", "id").collect())) == sorted(map(tuple, df.collect()))
+    for file in glob.glob(os.path.join(scratch_dir, "layout", "p=*", "*.parquet")):
+        order = [r.c for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert order == sorted(order)
+
+
+def test_month_predicates_cover_every_row_once():
+    import duckdb
+    parts = writers.month_predicates("t", "2022-11", "2023-02")
+    assert len(parts) == 5
+    times = ["'2022-10-31 23:59:59'", "'2022-11-01'", "'2022-12-31 23:59:59'", "'2023-02-28 23:59:59'", "'2023-03-01'", "NULL"]
+    sql = " UNION ALL ".join(f"SELECT CAST({t} AS TIMESTAMP) AS t" for t in times)
+    rows = [duckdb.sql(f"SELECT count(*) FROM ({sql}) WHERE " + re.sub(r"TIMESTAMP\((.*?)\)", r"TIMESTAMP \1", p)).fetchall()[0][0]
+            for p in parts]
+    assert rows == [1, 1, 0, 1, 3]

@@ -3,49 +3,13 @@ import os
 
 from meterline.operators import predicates as p
 from meterline.plans.chained import chained_tables
-from meterline.sources.files import csv_scan_by_header, parquet_scan_drifting
-
-
-def test_csv_files_with_different_column_orders_match_by_name(spark, scratch_dir):
-    a = os.path.join(scratch_dir, "a.csv")
-    b = os.path.join(scratch_dir, "b.csv")
-    with open(a, "w") as f:
-        f.write("VendorID,fare_amount,lpep_pickup_datetime\n1,2.5,2022-01-01 10:00:00\n")
-    with open(b, "w") as f:
-        f.write("fare_amount,VendorID,extra_col\n3.5,2,x\n")
-    df = csv_scan_by_header(spark, [a, b], {"VendorID": "bigint", "fare_amount": "double", "nope": "int"},
-                            ["lpep_pickup_datetime"])
-    got = sorted((r.VendorID, r.fare_amount, r.lpep_pickup_datetime, r.extra_col) for r in df.collect())
-    assert got == [(1, 2.5, dt.datetime(2022, 1, 1, 10), None), (2, 3.5, None, "x")]
-
-
-def test_header_only_csv_gives_empty_result_with_columns(spark, scratch_dir):
-    a = os.path.join(scratch_dir, "empty.csv")
-    with open(a, "w") as f:
-        f.write("VendorID,fare_amount\n")
-    df = csv_scan_by_header(spark, [a], {"VendorID": "bigint"})
-    assert df.count() == 0 and df.columns == ["VendorID", "fare_amount"]
-
-
-def test_bigint_in_one_file_and_double_in_another_reads_as_double(spark, scratch_dir):
-    a, b = os.path.join(scratch_dir, "m1"), os.path.join(scratch_dir, "m2")
-    spark.createDataFrame([(1, "x")], "RatecodeID bigint, s string").write.parquet(a)
-    spark.createDataFrame([(2.0, "y")], "RatecodeID double, s string").write.parquet(b)
-    files = [os.path.join(d, f) for d in (a, b) for f in os.listdir(d) if f.endswith(".parquet")]
-    df = parquet_scan_drifting(spark, files)
-    assert dict(df.dtypes)["RatecodeID"] == "double"
-    assert sorted(r.RatecodeID for r in df.collect()) == [1.0, 2.0]
 
 
 def test_predicates_null_and_nan(spark):
     df = spark.createDataFrame([(1.0, 1), (float("nan"), 1), (None, 1), (0.0, 1), (2.0, -1)], "a double, b bigint")
     assert p.filter_all_positive(df, ["a", "b"]).count() == 1
     ts = spark.createDataFrame([(dt.datetime(2023, 6, 30, 12),), (dt.datetime(2023, 7, 1),)], "t timestamp_ntz")
-    assert p.filter_date_range(ts, "t", "2023-06-30").count() == 1
     assert p.filter_timestamp_range(ts, "t", "2023-06-01", "t", "2023-06-30").count() == 0
-    pairs = spark.createDataFrame([("Unknown", "Unknown"), ("Unknown", "A"), (None, "Unknown")], "x string, y string")
-    assert p.filter_any_differs(pairs, ["x", "y"], "Unknown").count() == 1
-    assert p.rename_columns(pairs, {"x": "z", "missing": "w"}).columns == ["z", "y"]
 
 
 def test_chained_tables(spark, scratch_dir):
