@@ -41,11 +41,11 @@ from meterline.llm.common import open_folder, shared_uri, stored
 
 ANCHOR = 16
 #: Windows in a stretch; a window is this many symbols of the stretch's string.
-SPAN = 128
+SPAN = 48
 #: The bit map has 32 bits or more for each repeated core, but never more than this (32 MB).
 MOST_BITS = 2 ** 28
 #: Strings sorted together, unless one core has more.
-STRINGS = 4000
+STRINGS = 8000
 #: Suffixes read and written at once.
 BLOCK = 1 << 19
 #: A suffix: its first symbol and the place of the rest, the symbol before it, its
@@ -53,11 +53,12 @@ BLOCK = 1 << 19
 SUFFIX = np.dtype([("order", "<i8"), ("before", "<i4"), ("string", "<i4"), ("size", "<i2"), ("common", "<i2")])
 
 
-def stretches(data: bytes, length: int) -> np.ndarray:
-    """Rows (first window, last window, core start, core end) that cover all windows."""
+def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (first window, last window, core start, core end) that cover all
+    windows, and a hash of each core: the sum of the hashes of its 16-byte pieces."""
     count = len(data) - length + 1
     if count < 1:
-        return np.empty((0, 4), np.int64)
+        return np.empty((0, 4), np.int64), np.empty(0, np.uint64)
     pieces = len(data) - ANCHOR + 1
     padded = data + bytes(8)
     eight = np.empty(pieces + 8, np.uint64)
@@ -77,7 +78,9 @@ def stretches(data: bytes, length: int) -> np.ndarray:
     turn = (anchor - np.arange(count)) // SPAN
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (turn[1:] != turn[:-1])])
     core = anchor[first] - turn[first] * SPAN
-    return np.column_stack([first, np.r_[first[1:], count] - 1, core, core - SPAN + 1 + length])
+    end = core - SPAN + 1 + length
+    sums = np.cumsum(mixed)
+    return (np.column_stack([first, np.r_[first[1:], count] - 1, core, end]), sums[end - ANCHOR] - sums[core])
 
 
 def _common(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -198,11 +201,10 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
     texts = docs.select(*text_keys(text), F.col(text).cast("binary").alias("data")).where(F.length("data") >= length)
 
     def cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for data in batch["data"]:
-                found = [digest(data[c:d]) for _, _, c, d in stretches(data, length).tolist()]
-                yield pd.DataFrame({"core": np.array(found, np.uint64).view(np.int64)})
+            for first in range(0, len(batch), 500):
+                found = [stretches(data, length)[1] for data in batch["data"].iloc[first:first + 500]]
+                yield pd.DataFrame({"core": np.concatenate(found).view(np.int64)})
 
     again = stored(texts.select("data").mapInPandas(cores, "core long").groupBy("core").count().where("count > 1").select("core"), "cores")
     bits = min(MOST_BITS, max(2 ** 16, 1 << (32 * again.count()).bit_length()))
@@ -214,16 +216,17 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
     marked = spark.sparkContext.broadcast(table)
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest, exact = xxhash.xxh3_64_intdigest, xxhash.xxh3_128_digest
+        exact, table = xxhash.xxh3_128_digest, marked.value
         for batch in batches:
-            for k1, k2, data in zip(batch["k1"], batch["k2"], batch["data"]):
-                places = stretches(data, length)
-                found = np.array([digest(data[c:d]) for _, _, c, d in places.tolist()], np.uint64) & np.uint64(bits - 1)
-                hit = marked.value[found >> np.uint64(5)] >> (found & np.uint64(31)).astype(np.uint32) & 1
-                rows = []
-                for a, b, c, d in places[hit == 1].tolist():
-                    core, left, right = exact(data[c:d]), data[a:c], data[d:b + length]
-                    rows.append((k1, k2, a, exact(core + bytes([len(left)]) + left + right), core, left, right))
+            for first in range(0, len(batch), 200):
+                rows, some = [], batch.iloc[first:first + 200]
+                for k1, k2, data in zip(some["k1"], some["k2"], some["data"]):
+                    places, found = stretches(data, length)
+                    found &= np.uint64(bits - 1)
+                    hit = table[found >> np.uint64(5)] >> (found & np.uint64(31)).astype(np.uint32) & 1
+                    for a, b, c, d in places[hit == 1].tolist():
+                        core, left, right = exact(data[c:d]), data[a:c], data[d:b + length]
+                        rows.append((k1, k2, a, exact(core + bytes([len(left)]) + left + right), core, left, right))
                 if rows:
                     yield pd.DataFrame(rows, columns=["k1", "k2", "at", "string", "core", "left", "right"])
 
