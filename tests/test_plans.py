@@ -72,8 +72,11 @@ def test_day_layout_splits_a_hot_zone_day_over_several_files(spark, scratch_dir)
     hot = (green.withColumn("pickup_date", F.lit("2023-01-01").cast("date"))
            .withColumn("PULocationID", F.lit(161).cast("bigint")))
     location = os.path.join(scratch_dir, "hot")
-    stored = partitioned_clustered_table(hot, "hot_day", "pickup_date", "PULocationID", location,
-                                         partitions=8, split_by=["lpep_pickup_datetime"])
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        stored = partitioned_clustered_table(hot, "hot_day", "pickup_date", "PULocationID", location)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert stored.count() == green.count()
     files = glob.glob(os.path.join(location, "pickup_date=2023-01-01", "part-*.parquet"))
     assert len(files) > 1
