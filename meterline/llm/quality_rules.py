@@ -136,7 +136,7 @@ def fit_label_model(patterns: list[tuple[dict[str, int], int]], rules: list[str]
     on good documents as on poor ones, and good documents are taken to be at
     least half of the corpus, so that a document with no vote against it stays.
     """
-    model = LabelModel(0.8, dict.fromkeys(rules, 0.95), dict.fromkeys(rules, 0.5))
+    model = LabelModel(0.8, dict.fromkeys(rules, 0.98), dict.fromkeys(rules, 0.7))
     for _ in range(rounds):
         voted = {r: [1e-9, 1e-9] for r in rules}
         said_good = {r: [0.0, 0.0] for r in rules}
@@ -150,8 +150,8 @@ def fit_label_model(patterns: list[tuple[dict[str, int], int]], rules: list[str]
                         voted[rule][k] += weight
                         said_good[rule][k] += weight * (vote > 0)
         rate = lambda r, k, prior: (said_good[r][k] + prior) / (voted[r][k] + 1)
-        on_good = {r: min(0.999, max(0.5, rate(r, 0, 0.95))) for r in rules}
-        on_poor = {r: min(on_good[r], max(0.001, rate(r, 1, 0.5))) for r in rules}
+        on_good = {r: min(0.999, max(0.5, rate(r, 0, 0.98))) for r in rules}
+        on_poor = {r: min(on_good[r], max(0.001, rate(r, 1, 0.7))) for r in rules}
         share = min(0.99, max(0.5, (good + 0.8) / (total + 1)))
         moved = abs(share - model.share_good) + sum(
             abs(on_good[r] - model.on_good[r]) + abs(on_poor[r] - model.on_poor[r]) for r in rules)

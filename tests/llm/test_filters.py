@@ -43,7 +43,7 @@ def test_quality_statistics_match_brute_force(spark):
 
 def test_quality_keeps_prose_and_drops_junk(spark):
     good = [(i, prose(i), "") for i in range(60)]
-    junk = [(100 + i, re.sub(r"(\w+)", r"\1###", prose(i)), "") for i in range(6)] + [(200 + i, prose(i).upper().replace(" ", "!! "), "") for i in range(6)]
+    junk = [(100 + i, re.sub(r"(\w+)", r"\1###", prose(i)), "") for i in range(12)] + [(200 + i, prose(i).upper().replace(" ", "!! "), "") for i in range(12)]
     docs = spark.createDataFrame(good + junk + good[:1] + [(None, None, None)], DOCS)
     kept = quality_rules.keep_good(docs)
     assert kept.schema == docs.schema
