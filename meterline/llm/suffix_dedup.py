@@ -28,6 +28,7 @@ so all of them go.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +46,7 @@ SPAN = 48
 #: The bit map has 32 bits or more for each repeated core, but never more than this (32 MB).
 MOST_BITS = 2 ** 28
 #: Strings sorted together, unless one core has more.
-STRINGS = 8000
+STRINGS = 4000
 #: Suffixes read and written at once.
 BLOCK = 1 << 19
 #: A suffix: its first symbol and the place of the rest, the symbol before it, its
@@ -116,7 +117,11 @@ class SuffixFiles:
     def insert(self, new: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Merge new suffixes, sorted by ``order``; returns their places."""
         places, seen = [], 0
-        for block in self.blocks():  # where they go
+        read = self.blocks()
+        held = [block for _, block in zip(range(1), read)]  # a single block is not read again
+        if held and len(held[0]) == BLOCK:
+            read, held = itertools.chain(held, read), []
+        for block in held or read:  # where they go
             upto = np.searchsorted(new["order"], block["order"][-1]) if len(block) else 0
             start = sum(map(len, places))
             places.append(seen + np.searchsorted(block["order"], new["order"][start:upto], "right"))
@@ -131,7 +136,7 @@ class SuffixFiles:
 
         last, seen, start = None, 0, 0
         with self.system.open_output_stream(f"{self.path}-{self.turn + 1}", compression=None) as out:
-            for block in self._and_end():
+            for block in itertools.chain(held or self.blocks(), [None]):
                 upto = len(new) if block is None else np.searchsorted(places, seen + len(block))
                 old = np.empty(0, SUFFIX) if block is None else block
                 merged = np.insert(old, places[start:upto] - seen, new[start:upto])
@@ -151,10 +156,6 @@ class SuffixFiles:
         self.turn += 1
         return places + np.arange(len(new))
 
-    def _and_end(self) -> Iterator[np.ndarray | None]:
-        yield from self.blocks()
-        yield None
-
     def drop(self) -> None:
         if self.turn:
             self.system.delete_file(f"{self.path}-{self.turn}")
@@ -210,9 +211,9 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
     bits = min(MOST_BITS, max(2 ** 16, 1 << (32 * again.count()).bit_length()))
     spot = F.col("core").bitwiseAND(F.lit(bits - 1))
     words = again.groupBy(F.shiftright(spot, 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(core & 31 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast(core & 31 as int))")).alias("bits")).toArrow()
     table = np.zeros(bits // 32, np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     marked = spark.sparkContext.broadcast(table)
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
