@@ -92,6 +92,37 @@ def price_daily_return(bars: DataFrame) -> DataFrame:
     return with_prev.withColumn("daily_return", ret)
 
 
+def sector_price_index(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Daily price index per sector, starting at 100: the running product of the
+    mean daily return of its symbols, each weighing the same.
+
+    The running window sees one row per sector and day."""
+    returns = price_daily_return(bars).select("Org", "Date", "daily_return")
+    sectors = companies.select(F.col("symbol").alias("Org"), "gics_sector")
+    daily = returns.join(sectors, "Org").groupBy("gics_sector", "Date").agg(
+        F.count("daily_return").alias("symbols"), F.avg("daily_return").alias("sector_return"))
+    growth = F.product(F.lit(1.0) + F.coalesce("sector_return", F.lit(0.0)))
+    so_far = Window.partitionBy("gics_sector").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("index_level", F.lit(100.0) * growth.over(so_far))
+
+
+def symbol_drawdowns(bars: DataFrame) -> DataFrame:
+    """The deepest fall of each symbol from an earlier peak, and when it had recovered.
+
+    Days without one agreed close above 0 are left out."""
+    days = price_daily_return(bars).select("Org", "Date", "close").where(F.col("close") > 0)
+    so_far = Window.partitionBy("Org").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    falls = days.withColumn("peak", F.max("close").over(so_far)).withColumn("fall", F.lit(1.0) - F.col("close") / F.col("peak"))
+    # of equal falls the first day
+    worst = falls.groupBy("Org").agg(F.max(F.struct("fall", (-F.unix_date("Date")).alias("day"), "peak")).alias("w")).select(
+        "Org", F.col("w.fall").alias("max_fall"), F.date_from_unix_date(-F.col("w.day")).alias("trough"), F.col("w.peak").alias("top"))
+    first = lambda condition: F.min(F.when((F.col("max_fall") > 0) & condition, F.col("Date")))
+    return days.join(worst, "Org").groupBy("Org", "max_fall").agg(
+        first(F.col("close") == F.col("top")).alias("peak_date"), first(F.col("Date") == F.col("trough")).alias("trough_date"),
+        first((F.col("Date") > F.col("trough")) & (F.col("close") >= F.col("top"))).alias("recovery_date"),
+    ).select("Org", "peak_date", "trough_date", "recovery_date", "max_fall")
+
+
 def symbol_yearly_summary(raw_bars: DataFrame) -> DataFrame:
     """Per symbol and year, from landed bars without whole-row copies: trading span, price range,
     traded volume, dividends and the number of split days.
@@ -245,6 +276,14 @@ def sector_daily_volume_job(spark: SparkSession, base: str) -> DataFrame:
     return sector_daily_volume(read_table(spark, base, "price_bars"), read_table(spark, base, "companies"))
 
 
+def sector_price_index_job(spark: SparkSession, base: str) -> DataFrame:
+    return sector_price_index(read_bars(spark, base), read_table(spark, base, "companies"))
+
+
+def symbol_drawdowns_job(spark: SparkSession, base: str) -> DataFrame:
+    return symbol_drawdowns(read_bars(spark, base))
+
+
 def symbol_coverage_job(spark: SparkSession, base: str) -> DataFrame:
     return symbol_coverage(read_table(spark, base, "companies"), read_table(spark, base, "price_bars"))
 

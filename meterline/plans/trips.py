@@ -254,6 +254,21 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
 
 
+def service_share_by_zone(green: DataFrame, yellow: DataFrame, fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips of the three services per pickup zone and month, and the share of
+    for-hire vehicles.  Ids without a zone and the NULL id stay."""
+    starts = [("yellow", yellow, "tpep_pickup_datetime", "PULocationID"), ("green", green, "lpep_pickup_datetime", "PULocationID"),
+              ("fhv", fhv, "pickup_datetime", "PUlocationID")]
+    rows = concat_by_name([t.where(F.col(at).isNotNull()).select(
+        F.lit(s).alias("service"), F.col(zone).alias("location_id"), F.trunc(at, "month").alias("pickup_month")) for s, t, at, zone in starts])
+    counts = rows.groupBy("location_id", "pickup_month").agg(
+        *[F.count_if(F.col("service") == s).alias(f"{s}_trips") for s, *_ in starts], F.count("*").alias("all_trips"))
+    named = zones.select(F.col("LocationID").alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone"))
+    return counts.join(named, "location_id", "left").select(
+        "location_id", "pickup_month", "borough", "zone", "yellow_trips", "green_trips", "fhv_trips",
+        (F.col("fhv_trips") / F.col("all_trips")).alias("fhv_share"))
+
+
 # --- questions about green trips ------------------------------------------------
 
 def trips_within_day(green: DataFrame, day: str) -> DataFrame:
@@ -449,3 +464,7 @@ def trips_with_zones_job(spark: SparkSession, base: str) -> DataFrame:
 
 def trips_concat_by_name_job(spark: SparkSession, base: str) -> DataFrame:
     return trips_concat_by_name(read_trips(spark, base, "green"), read_trips(spark, base, "yellow"))
+
+
+def service_share_by_zone_job(spark: SparkSession, base: str) -> DataFrame:
+    return service_share_by_zone(*[read_trips(spark, base, s) for s in ("green", "yellow", "fhv")], read_zones(spark, base))

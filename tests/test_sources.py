@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from meterline.operators import predicates as p
-from meterline.plans.chained import chained_tables
+from meterline.plans import chained
 
 
 def test_predicates_null_and_nan(spark):
@@ -12,10 +14,15 @@ def test_predicates_null_and_nan(spark):
     assert p.filter_timestamp_range(ts, "t", "2023-06-01", "t", "2023-06-30").count() == 0
 
 
-def test_chained_tables(spark, scratch_dir):
-    out = chained_tables(spark, scratch_dir)
-    assert [r.id for r in out.collect()] == [1]
-    assert sorted(r.id for r in spark.table("first_model").collect()) == [1, 2]
+def test_second_model_follows_the_first(spark, scratch_dir):
+    rows = [(1, 5.0), (1, 5.0), (2, 6.0), (3, 7.0), (None, 8.0)]
+    trips = spark.createDataFrame(rows, "VendorID long, total_amount double").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in chained.COLUMNS if c != "total_amount"])
+    for _ in range(2):  # building again replaces both
+        assert chained.vendor_trips(trips, scratch_dir).count() == 3
+        assert chained.first_vendor_trips(spark, scratch_dir).count() == 2
+    chained.vendor_trips(trips.where("total_amount > 5"), scratch_dir)
+    assert chained.first_vendor_trips(spark, scratch_dir).count() == 0
 
 
 def test_company_csv_keeps_every_value_as_text(spark, scratch_dir):
