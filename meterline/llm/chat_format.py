@@ -67,6 +67,7 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
     path = leaves.withColumn("rank", rank).where(F.col("rank") <= top).select(
         "tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("above"))
     for k in reversed(range(len(steps) - 1)):
+        path = stored(path, "branches")  # it is read twice below
         jump = steps[k].where("up IS NOT NULL").select("tree", "id", "up")
         path = path.union(path.join(jump, ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), F.col("above") + 2 ** k))
     return path
