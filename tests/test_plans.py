@@ -67,16 +67,15 @@ def test_day_layout_splits_a_hot_zone_day_over_several_files(spark, scratch_dir)
     from pyspark.sql import functions as F
 
     from meterline.sinks.writers import partitioned_clustered_table
-    green = spark.read.parquet(f"{data_dir('sf0.01')}/green_trips.parquet")
-    # every row in one zone on one day
-    hot = (green.withColumn("pickup_date", F.lit("2023-01-01").cast("date"))
-           .withColumn("PULocationID", F.lit(161).cast("bigint")))
+    # every row in one zone on one day, from eight tasks: Spark splits a large value by the tasks it comes from
+    hot = spark.range(0, 200_000, 1, 8).select(
+        F.lit("2023-01-01").cast("date").alias("pickup_date"), F.lit(161).cast("bigint").alias("PULocationID"), "id")
     location = os.path.join(scratch_dir, "hot")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
         stored = partitioned_clustered_table(hot, "hot_day", "pickup_date", "PULocationID", location)
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert stored.count() == green.count()
+    assert stored.count() == 200_000
     files = glob.glob(os.path.join(location, "pickup_date=2023-01-01", "part-*.parquet"))
     assert len(files) > 1
