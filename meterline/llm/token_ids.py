@@ -14,8 +14,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a task before it starts afresh (about 150 MB).
-REMEMBERED = 600_000
+#: Pieces remembered by a process before it starts afresh (about 200 MB).
+REMEMBERED = 1_000_000
 
 _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 #: Characters whose class is the same for both regular-expression engines.
