@@ -34,7 +34,7 @@ BROADCAST_WINDOWS = 300_000
 UNITS = ("km|cm|mm|m|kg|mg|g|ml|cl|l|h|min|s|ms|kmh|mph|mb|gb|tb|percent|dollars?|euros?|cents?|pounds?|miles?|feet|"
          "inch(?:es)?|met(?:er|re)s?|grams?|lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?")
 #: Private-use characters that mark a word as a name, a number or a unit.
-NAME, NUMBER, UNIT = "", "", ""
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 
 
 def marked(text: Column) -> Column:

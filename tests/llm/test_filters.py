@@ -73,6 +73,7 @@ def test_empty_tables(spark):
     assert decontamination.without_questions(some, questions.limit(0)).count() == 1
 
 
+#: A question made up for the tests.
 QUESTION = "Tom has 12 apples and gives 5 kg of pears to Anna, then Tom walks 3 miles home to count what is left."
 
 
@@ -100,6 +101,7 @@ KEY = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k] * 40)) for k in range(
 TOKEN = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in (json.dumps({"alg": "HS256"}).encode(), b"{}      ", b"s" * 32))
 
 
+# all of these credentials are made up
 @pytest.mark.parametrize("secret, kind", [
     (base64.b64encode(KEY).decode(), "private_key"), (KEY.hex(), "private_key"), (TOKEN, "signed_token"),
     ("-----BEGIN RSA PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END RSA PRIVATE KEY-----", "private_key"),
@@ -111,6 +113,7 @@ def test_encoded_secrets_are_confirmed_by_structure(secret, kind):
 
 
 def test_look_alikes_are_not_reported():
+    # made up for the test: a key with a broken end, and harmless text
     broken = base64.b64encode(KEY[:-1] + b"xx").decode()
     words = "AKIA SHORT deadbeef " + base64.b64encode(b"just some ordinary text that was encoded for transport").decode()
     assert secret_scan.find_spans(words) == []
