@@ -59,8 +59,10 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
         if 2 ** (len(steps) - 1) > count:
             raise ValueError("messages answer each other in a circle")
         further = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        steps.append(stored(last.join(further, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "replies"))
+        # messages that have reached their root are done; only the others go on
+        higher = last.where("up IS NOT NULL").join(further, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"))
+        steps.append(stored(higher.union(last.where("up IS NULL")), "replies"))
     answered = nodes.where("up IS NOT NULL").select("tree", F.col("up").alias("id")).distinct()
     leaves = steps[-1].join(answered, ["tree", "id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "id"))
