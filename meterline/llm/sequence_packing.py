@@ -3,11 +3,12 @@
 Texts become token ids with an end id; only documents longer than a sequence are
 cut.  Which lengths go together is decided on the histogram of piece lengths
 alone, which never has more entries than a sequence has tokens: a linear program
-over configurations (sets of lengths that fit a sequence) is solved by
-multiplicative weights, where a knapsack program finds the next configuration at
-the current prices, and the whole parts of the solution are kept.  What rounding
-leaves over is packed best-fit.  Pieces then find their place by their rank among
-pieces of their length, so no task ever holds all pieces of a frequent length.
+over configurations (sets of lengths that fit a sequence) is approximated by
+multiplicative weights, where a knapsack program finds the next configurations at
+the current prices, and the solution is rounded.  What rounding leaves over is
+packed best-fit; where best-fit alone needs no more sequences, its plan is taken.
+Pieces then find their place by their rank among pieces of their length, so no
+task ever holds all pieces of a frequent length.
 
 Odd rows: a null or empty text is the end id alone.  Repeated rows and ids are
 packed as often as they come.  An empty table gives an empty result.
@@ -58,45 +59,58 @@ def cut_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str =
         cut, f"id {kind}, piece int, start long, length long, ids binary, part int, rank long"), "pieces")
 
 
-def dearest_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Counter:
-    """The lengths that fit a sequence together at the highest total price.
+def dearest_contents(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to ``capacity`` the highest total price of lengths that fit
+    it together, and the index of one of these lengths (-1: none fits).
 
     ``lengths`` ascend; a length may be taken several times."""
-    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
+    best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
-        best[room] = best[room - 1]
+        best[room], taken[room] = best[room - 1], taken[room - 1]
         if n := fitting[room]:
             totals = best[room - lengths[:n]] + prices[:n]
             k = totals.argmax()
             if totals[k] > best[room]:
-                best[room], taken[room] = totals[k], lengths[k]
-    chosen, room = Counter(), capacity
-    while room > 0:
-        chosen[int(taken[room])] += int(taken[room] > 0)
-        room -= int(taken[room]) or 1
-    return +chosen
+                best[room], taken[room] = totals[k], k
+    return best, taken
 
 
-def solve_configurations(histogram: dict[int, int], capacity: int, pull: float = 0.02) -> list[tuple[Counter, float]]:
-    """Configurations with how often each is used, covering the histogram.
+def solve_configurations(histogram: dict[int, int], capacity: int, steps: int = 100, pull: float = 0.1,
+                         near: float = 0.05) -> list[tuple[tuple[int, ...], float]]:
+    """Configurations with how often each is used, the most used first.
 
-    A length's price is its size times a weight; each use of a configuration
-    lowers the weights of its lengths by the share of them it covers."""
+    A length's price is its size times a weight.  Each step uses the configurations
+    within ``near`` of the dearest, one for each length at most, and lowers the
+    weight of a length by the share of it that they cover, so lengths not yet
+    covered become dearer.  The steps after the first quarter are averaged and
+    scaled to the highest lower bound that the prices have given."""
     lengths = np.array(sorted(histogram))
     counts = np.array([histogram[n] for n in lengths], float)
-    left, weights, used = counts.copy(), np.ones(len(lengths)), []
-    while (left > 0).any():
-        open_ = left > 0
-        chosen = dearest_configuration(lengths[open_], (lengths * weights)[open_], capacity)
-        at = np.searchsorted(lengths, list(chosen))
-        times = np.array(list(chosen.values()))
-        amount = (left[at] / times).min()
-        used.append((chosen, amount))
-        left[at] -= amount * times
-        left[left < 1e-9 * counts] = 0
-        weights[at] *= np.exp(-pull * amount * times / counts[at])
-    return used
+    covered, used, least = np.zeros(len(lengths)), Counter(), 0.0
+    for step in range(steps if histogram else 0):
+        prices = lengths * np.exp(pull * (covered.min() - covered))
+        best, taken = dearest_contents(lengths, prices, capacity)
+        least = max(least, counts @ prices / best[capacity])
+        first = np.flatnonzero(prices + best[capacity - lengths] >= (1 - near) * best[capacity])
+        rows, room = np.arange(len(first)), capacity - lengths[first]
+        sets = np.zeros((len(first), len(lengths)))
+        sets[rows, first] = 1
+        while len(open_ := np.flatnonzero(taken[room] >= 0)):
+            k = taken[room[open_]]
+            sets[open_, k] += 1
+            room[open_] -= lengths[k]
+        amounts = counts[first] / sets[rows, first]
+        # einsum, because the threads of a matrix product would take many times the processor time
+        share = np.einsum("i,ij->j", amounts, sets) / counts
+        amounts /= np.where(sets > 0, share, 0).max(axis=1)  # no length is covered more than once
+        covered += np.einsum("i,ij->j", amounts, sets) / counts
+        if step >= steps // 4:
+            for times, amount in zip(sets, amounts):
+                k = np.flatnonzero(times)[::-1]
+                used[tuple(np.repeat(lengths[k], times[k].astype(int)).tolist())] += amount
+    scale = least / (sum(used.values()) or 1)
+    return [(contents, amount * scale) for contents, amount in used.most_common()]
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> Bins:
@@ -121,13 +135,15 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Bins:
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Bins:
     """Which lengths share a sequence, and how many such sequences there are."""
-    left, bins = Counter(histogram), []
-    for chosen, amount in solve_configurations(histogram, capacity):
-        number = min([int(amount + 1e-6), *(left[n] // k for n, k in chosen.items())])
+    left, bins, total = Counter(histogram), [], 0.0
+    for contents, amount in solve_configurations(histogram, capacity):
+        whole, total = int(total), total + amount  # fractions are carried over to the next configuration
+        times = Counter(contents)
+        number = min([int(total) - whole, *(left[n] // k for n, k in times.items())])
         if number:
-            bins.append((tuple(sorted(chosen.elements(), reverse=True)), number))
-            left.subtract({n: k * number for n, k in chosen.items()})
-    return bins + best_fit(+left, capacity)
+            bins.append((contents, number))
+            left.subtract({n: k * number for n, k in times.items()})
+    return min(best_fit(histogram, capacity), bins + best_fit(+left, capacity), key=lambda plan: sum(number for _, number in plan))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -55,6 +55,13 @@ def test_plans_use_every_piece_and_few_sequences():
         assert sum(number for _, number in bins) <= 1.01 * least + 2
 
 
+def test_plans_pair_frequent_lengths():
+    count = lambda lengths: sum(number for _, number in sequence_packing.plan_sequences(lengths, 2048))
+    assert count({1100: 1000, 512: 1000}) == 1000
+    frequent = {1100: 30000, 700: 20000, 460: 30000, 300: 5000, 1500: 9000}
+    assert count(frequent) < sum(number for _, number in sequence_packing.best_fit(frequent, 2048))
+
+
 def test_documents_come_back_by_their_id(spark):
     rows = [(5, TEXTS[4], "x"), (None, "no id", None), (3, None, "x"), (3, "twice", "x"), (-7, "", "x"), (900, TEXTS[6], "x")]
     path = tokenizer_file("byte_bpe_50k.json")
