@@ -15,6 +15,9 @@ is removed.  Strings to compare are found in three steps:
    starts there shares ``SPAN`` symbols with its neighbour in the sorted suffixes of
    the strings with such a core.
 
+Where very many stretches have one core, their windows are instead counted one by
+one, as rows that Spark combines and deals out by their bytes.
+
 The sorted suffixes of many strings are built column by column: each round puts one
 more symbol in front of every string, finds where the new suffixes belong from where
 the old ones are, and updates the Burrows-Wheeler transform and the common prefixes
@@ -45,7 +48,7 @@ ANCHOR = 16
 SPAN = 48
 #: The bit map has 32 bits or more for each repeated core, but never more than this (32 MB).
 MOST_BITS = 2 ** 28
-#: Strings sorted together, unless one core has more.
+#: Strings sorted together; with more stretches than this at one core, windows are counted instead.
 STRINGS = 4000
 #: Suffixes read and written at once.
 BLOCK = 1 << 19
@@ -195,6 +198,18 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def counted_windows(strings: DataFrame) -> DataFrame:
+    """The repeated windows of strings (``string``, ``core``, ``left``, ``right`` and
+    their ``count``), found by counting every window: ``string`` and ``spans``."""
+    windows = strings.withColumn("k", F.explode(F.expr(f"sequence(0L, length(left) + length(right) + 1L - {SPAN})"))).select(
+        "string", "k", "count", "core", F.expr("substring(left, cast(k as int) + 1)").alias("before"),
+        F.expr(f"substring(right, 1, cast({SPAN - 1} - length(left) + k as int))").alias("after"))
+    window = ["core", "before", "after"]
+    again = windows.groupBy(*window).agg(F.sum("count").alias("n")).where("n > 1").select(*window)
+    return windows.join(again, window, "left_semi").groupBy("string").agg(
+        F.collect_set(F.struct(F.col("k").alias("a"), (F.col("k") + 1).alias("b"))).alias("spans"))
+
+
 def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
     """For each text with repeated windows its two hashes and ``spans``, the byte
     ranges to remove (they may touch or overlap)."""
@@ -264,9 +279,17 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
         if waiting and len(rows := pd.concat(waiting, ignore_index=True)):
             yield settled(rows)
 
-    strings = found.groupBy("string", "core", "left", "right").count()
-    spans = strings.repartition("core").sortWithinPartitions("core").mapInPandas(
+    crowded = stored(found.groupBy("core").count().where(F.col("count") > STRINGS).select("core"), "crowded")
+    some_crowded = not crowded.isEmpty()
+
+    def strings(kind: str) -> DataFrame:
+        rows = found.join(F.broadcast(crowded), "core", kind) if some_crowded else found
+        return rows.groupBy("string", "core", "left", "right").count()
+
+    spans = strings("left_anti").repartition("core").sortWithinPartitions("core").mapInPandas(
         compare, "string binary, spans array<struct<a:long,b:long>>").where(F.size("spans") > 0)
+    if some_crowded:
+        spans = spans.unionByName(counted_windows(strings("left_semi")))
     covered = F.transform("spans", lambda s: F.struct((F.col("at") + s["a"]).alias("a"), (F.col("at") + s["b"] - 1 + length).alias("b")))
     return (found.select("k1", "k2", "at", "string").distinct().join(spans, "string")
             .groupBy("k1", "k2").agg(F.flatten(F.collect_list(covered)).alias("spans")))

@@ -90,6 +90,22 @@ def test_repeated_passages_are_cut_to_the_byte(spark):
     assert suffix_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_passage_of_many_texts_is_not_compared_by_one_task(spark, monkeypatch):
+    common = text(60, 120)[:420]
+    texts = [text(100 + k, 10) + common[k % 9:420 - k % 7] + text(200 + k, 10) for k in range(60)] + [common[:401], common[:401]]
+    monkeypatch.setattr(suffix_dedup, "STRINGS", 20)
+    compared = suffix_dedup.repeated_suffixes
+
+    def few(strings, uri, name):
+        assert len(strings) <= 40
+        return compared(strings, uri, name)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_suffixes", few)
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.without_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == repeated_bytes([t.encode() for t in texts], 400)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 100), st.integers(0, 60), st.integers(0, 60)), min_size=2, max_size=12), st.integers(1, 3))
 def test_sorted_suffixes_find_shared_symbols(tmp_path_factory, pieces, symbols):
