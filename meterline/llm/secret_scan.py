@@ -33,7 +33,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]{8,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _ANY_HEX = re.compile(r"(?:[0-9a-f]{64,}|[0-9A-F]{64,})")
-_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*+)-----END [A-Z ]*PRIVATE KEY-----")
+#: Line breaks may be written out, as in JSON and source strings, also escaped more than once.
+_BREAK = re.compile(r"\\+[nr]")
+_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])*+)-----END [A-Z ]*PRIVATE KEY-----")
 
 
 def _decode64(text: str) -> bytes:
@@ -128,7 +130,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             found.update(("private_key", *m.span()) for m in _ANY_HEX.finditer(text, a, b)
                          if _is_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])))
     if "-----BEGIN " in text:
-        found.update(("private_key", *m.span()) for m in _ARMOUR.finditer(text) if _is_key(_decode64(m[1])))
+        found.update(("private_key", *m.span()) for m in _ARMOUR.finditer(text)
+                     if _is_key(_decode64(_BREAK.sub("", m[1]).replace("\\", ""))))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

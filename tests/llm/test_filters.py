@@ -105,6 +105,8 @@ TOKEN = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in (json
 @pytest.mark.parametrize("secret, kind", [
     (base64.b64encode(KEY).decode(), "private_key"), (KEY.hex(), "private_key"), (TOKEN, "signed_token"),
     ("-----BEGIN RSA PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END RSA PRIVATE KEY-----", "private_key"),
+    (json.dumps("-----BEGIN PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END PRIVATE KEY-----")[1:-1], "private_key"),
+    ("-----BEGIN PRIVATE KEY-----\\r\\n" + base64.encodebytes(KEY).decode().replace("\n", "\\r\\n").replace("/", "\\/") + "-----END PRIVATE KEY-----", "private_key"),
     ("AKIA" + "B2" * 8, "access")])
 def test_encoded_secrets_are_confirmed_by_structure(secret, kind):
     text = f"é before {secret} after"
