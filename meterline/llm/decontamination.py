@@ -33,18 +33,23 @@ BROADCAST_WINDOWS = 300_000
 #: Words that are units when they follow a number.
 UNITS = ("km|cm|mm|m|kg|mg|g|ml|cl|l|h|min|s|ms|kmh|mph|mb|gb|tb|percent|dollars?|euros?|cents?|pounds?|miles?|feet|"
          "inch(?:es)?|met(?:er|re)s?|grams?|lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?")
+#: Words that are no names although they often start a sentence.
+COMMON = ("A|An|The|This|That|These|Those|There|Then|Than|I|He|She|It|We|You|They|His|Her|Its|My|Our|Your|Their|One|Each|Every|"
+          "All|Both|Some|Many|Any|No|Not|If|When|While|After|Before|Because|Since|As|At|By|For|From|In|Into|On|Of|Off|Over|"
+          "Under|To|With|Without|And|But|Or|So|Yet|How|What|Which|Who|Whose|Where|Why|Is|Are|Was|Were|Be|Do|Does|Did|Has|Have|Had|"
+          "Can|Could|Will|Would|Should|May|Must|Let|Given|Suppose|Find|Calculate|Compute|Determine|Show|Write|Solve|Use|Also|Now|Here")
 #: Private-use characters that mark a word as a name, a number or a unit.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 
 
-def marked(text: Column) -> Column:
+def marked(text: Column, starts: bool = True) -> Column:
     """The text without punctuation, its names, numbers and units marked.
 
-    A capitalised word is a name unless it starts a line or follows the end of
-    a sentence."""
+    A capitalised word is a name unless it is a common one; without ``starts``,
+    words that start a line or follow the end of a sentence are no names either."""
     steps = [
         (f"[{NAME}-{UNIT}]", " "),
-        (r"(?<=[^.!?:\s] )(?=\p{Lu})", NAME),
+        (("" if starts else r"(?<=[^.!?:\s] )") + rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{COMMON})(?![\p{{L}}\p{{N}}]))", NAME),
         (rf"(?i)(?<=\d)( ?)(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f" {UNIT}"),
         (r"(?<=\d)[.,](?=\d)", "_"),
         (rf"[^\p{{L}}\p{{N}}_{NAME}{UNIT}]+", " "),
@@ -59,9 +64,9 @@ def _paired(hashes: str, reach: int) -> Column:
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + reach)))
 
 
-def windows(table: DataFrame, text: Column, keep: list[Column]) -> DataFrame:
+def windows(table: DataFrame, text: Column, keep: list[Column], starts: bool = True) -> DataFrame:
     """One row per window: the kept columns, ``position``, ``hash`` and the marked ``words`` in it."""
-    step = table.select(*keep, marked(F.coalesce(text, F.lit(""))).alias("marked"))
+    step = table.select(*keep, marked(F.coalesce(text, F.lit("")), starts).alias("marked"))
     names = [c for c in step.columns if c != "marked"]
     step = step.select(*names, words(F.col("marked")).alias("words"),
                        words(F.lower(F.regexp_replace("marked", f"([{NAME}-{UNIT}])[^ ]+", "$1"))).alias("template"))
@@ -87,13 +92,16 @@ def find_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", te
     """Documents that hold questions: ``id``, ``text_hash``, ``question_id``,
     the number and ``share`` of the question's windows found, and whether
     values were ``changed``."""
-    asked = windows(questions.dropDuplicates([question_id, question_text]), F.col(question_text),
-                    [F.col(question_id).alias("question_id"), F.xxhash64(question_text).alias("question_hash")])
+    # read in both ways, because a document may have the first word of a sentence in small letters
+    first, second = (windows(questions.dropDuplicates([question_id, question_text]), F.col(question_text),
+                             [F.col(question_id).alias("question_id"), F.xxhash64(question_text).alias("question_hash")], starts)
+                     for starts in (True, False))
+    asked = first.union(second).dropDuplicates(["question_id", "question_hash", "position", "hash"])
     literal = F.filter("words", lambda w: ~w.rlike(f"^[{NAME}-{UNIT}]"))
     asked = asked.where(F.size(literal) >= LITERALS).select(
         "question_id", "question_hash", F.col("position").alias("asked_at"), "hash", F.col("words").alias("asked"))
     asked = stored(asked, "question-windows")
-    sizes = asked.groupBy("question_id", "question_hash").agg(F.count("*").alias("of"))
+    sizes = asked.groupBy("question_id", "question_hash").agg(F.count_distinct("asked_at").alias("of"))
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     met = windows(docs, F.col(text), [F.col(id).alias("id"), F.xxhash64(text).alias("text_hash")]).join(asked, "hash")

@@ -91,6 +91,22 @@ def test_questions_are_found_with_changed_values_used_consistently(spark):
     assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "3", "4", "5", "None"]
 
 
+def leaks(spark, question, *texts):
+    """Which texts hold the question, and whether its values were changed."""
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    questions = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return {r.id: r.changed for r in decontamination.find_questions(docs, questions).collect()}
+
+
+def test_names_that_start_sentences_may_change(spark):
+    # questions made up for the test
+    question = "Tom has 12 apples. Anna has 5 pears. Tom buys 3 more. How many does Tom have in the end?"
+    other = question.replace("Tom", "Liu").replace("Anna", "Zoe")
+    assert leaks(spark, question, question, other, PROSE + other, PROSE) == {0: False, 1: True, 2: True}
+    plain = "Apples cost 3 dollars in the old shop by the river and pears cost 2 dollars more than that."
+    assert leaks(spark, plain, "We ask: if " + plain.replace("Apples", "apples")) == {0: False}
+
+
 def der(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body
