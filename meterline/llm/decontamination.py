@@ -5,7 +5,8 @@ placeholders, everything else is lower-cased without punctuation.  Windows of
 eight template words are joined by hash, and windows of one question that lie in
 the same alignment are put together.  A question with new values uses them
 consistently, so an alignment counts only if every value of the question always
-stands for the same value in the document, and the other way round.
+stands for the same value in the document.  Two values may become equal, and a unit
+may change between singular and plural.
 
 Everything runs as DataFrame expressions.  Odd rows: a null or empty text matches
 nothing, and neither does a question shorter than a window, which would be found
@@ -31,7 +32,7 @@ SHARE = 0.3
 BROADCAST_WINDOWS = 300_000
 
 #: Words that are units when they follow a number.
-UNITS = ("km|cm|mm|m|kg|mg|g|ml|cl|l|h|min|s|ms|kmh|mph|mb|gb|tb|percent|dollars?|euros?|cents?|pounds?|miles?|feet|"
+UNITS = ("km|cm|mm|m|kg|mg|g|ml|cl|l|h|min|s|ms|kmh|mph|mb|gb|tb|percent|dollars?|euros?|cents?|pounds?|miles?|feet|foot|"
          "inch(?:es)?|met(?:er|re)s?|grams?|lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?")
 #: Words that are no names although they often start a sentence.
 COMMON = ("A|An|The|This|That|These|Those|There|Then|Than|I|He|She|It|We|You|They|His|Her|Its|My|Our|Your|Their|One|Each|Every|"
@@ -81,9 +82,17 @@ def windows(table: DataFrame, text: Column, keep: list[Column], starts: bool = T
         *names, "position", "hash", F.slice("words", F.col("position") + 1, WINDOW).alias("words"))
 
 
+def _one_form(word: Column) -> Column:
+    """A unit in small letters and in the singular; other words as they are."""
+    unit = F.lower(word)
+    for pattern, new in [("feet$", "foot"), ("inches$", "inch"), ("(met|lit)re", "$1er"), (r"(?<=\p{L}{3})s$", "")]:
+        unit = F.regexp_replace(unit, pattern, new)
+    return F.when(word.startswith(UNIT), unit).otherwise(word)
+
+
 def _slots(found: str) -> Column:
     """Values of the question with the values in their place, as pairs."""
-    pairs = F.arrays_zip(F.col("asked").alias("asked"), F.col(found).alias("found"))
+    pairs = F.arrays_zip(F.transform("asked", _one_form).alias("asked"), F.transform(found, _one_form).alias("found"))
     return F.filter(pairs, lambda p: p["asked"].rlike(f"^[{NAME}-{UNIT}]"))
 
 
@@ -108,10 +117,9 @@ def find_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", te
     aligned = met.groupBy("id", "text_hash", "question_id", "question_hash",
                           (F.col("position") - F.col("asked_at")).alias("shift")).agg(
         F.collect_set("asked_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(_slots("words")))).alias("slots"))
-    one_to_one = ((F.size(F.array_distinct("slots.asked")) == F.size("slots"))
-                  & (F.size(F.array_distinct("slots.found")) == F.size("slots")))
+    consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
     changed = F.exists("slots", lambda p: p["asked"] != p["found"])
-    return (aligned.where(one_to_one)
+    return (aligned.where(consistent)
             .groupBy("id", "text_hash", "question_id", "question_hash")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"),
                  F.bool_or(changed).alias("changed"))

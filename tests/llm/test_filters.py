@@ -107,6 +107,15 @@ def test_names_that_start_sentences_may_change(spark):
     assert leaks(spark, plain, "We ask: if " + plain.replace("Apples", "apples")) == {0: False}
 
 
+def test_values_may_become_equal_and_units_singular(spark):
+    # a question made up for the test
+    question = "A pump runs for 2 hours in the morning and then for 3 hours at night, how long does it run in all?"
+    equal = question.replace("2", "4").replace("3", "4")
+    single = question.replace("2 hours", "1 hour")
+    clash = question.replace("2 hours", "1 day")
+    assert leaks(spark, question, equal, single, clash) == {0: True, 1: True}
+
+
 def der(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body
