@@ -8,9 +8,12 @@ consistently, so an alignment counts only if every value of the question always
 stands for the same value in the document.  Two values may become equal, and a unit
 may change between singular and plural.
 
+A long unchanged passage of a question counts whatever its share.  Questions without
+a window of enough plain words, such as short ones, are looked up as whole exact
+sequences of words.
+
 Everything runs as DataFrame expressions.  Odd rows: a null or empty text matches
-nothing, and neither does a question shorter than a window, which would be found
-in ordinary language.  Repeated documents are found alike; documents with the same
+nothing.  Repeated documents are found alike; documents with the same
 id but other texts are told apart.  Null ids are kept as ids.  An empty table on
 either side gives an empty result.
 """
@@ -27,6 +30,8 @@ WINDOW = 8
 LITERALS = 4
 #: A document holds a question if it has this share of its windows.
 SHARE = 0.3
+#: It also holds a question if this many words in a row are unchanged.
+PASSAGE = 30
 #: Question windows up to this number (under 100 MB) go to every executor;
 #: more are joined by a shuffle of both sides.
 BROADCAST_WINDOWS = 300_000
@@ -96,11 +101,41 @@ def _slots(found: str) -> Column:
     return F.filter(pairs, lambda p: p["asked"].rlike(f"^[{NAME}-{UNIT}]"))
 
 
+def _longest_passage(places: str) -> Column:
+    """The most words in a row that windows at these places cover."""
+    def longer(seen: Column, place: Column) -> Column:
+        start = F.when(place - seen["last"] <= WINDOW, seen["start"]).otherwise(place)
+        return F.struct(start.alias("start"), place.alias("last"), F.greatest(seen["words"], place + WINDOW - start).alias("words"))
+    none = F.struct(F.lit(-WINDOW - 1).alias("start"), F.lit(-WINDOW - 1).alias("last"), F.lit(0).alias("words"))
+    return F.aggregate(F.array_sort(places), none, longer, lambda seen: seen["words"])
+
+
+def _exact_words(text: Column) -> Column:
+    return words(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " ")))
+
+
+def find_sequences(docs: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """Documents (``id``, ``text_hash``, ``text``) that hold the whole ``sequence`` of a
+    question word by word; None if there are no sequences."""
+    sizes = questions.agg(F.collect_set(F.least(F.size("sequence"), F.lit(WINDOW))).alias("first"), F.max(F.size("sequence")).alias("most")).first()
+    if not sizes["first"]:
+        return None
+    key = lambda array, size: F.xxhash64(F.slice(array, 1, size))
+    asked = questions.withColumn("key", key("sequence", WINDOW))
+    step = docs.select("id", "text_hash", _exact_words(F.col("text")).alias("words"))
+    step = step.select("id", "text_hash", "words", F.posexplode("words").alias("position", "_"))
+    step = step.select("id", "text_hash", F.slice("words", F.col("position") + 1, sizes["most"]).alias("ahead"))
+    step = step.withColumn("key", F.explode(F.array(*[key("ahead", n) for n in sorted(sizes["first"])])))
+    return (step.join(asked, "key").where(F.slice("ahead", 1, F.size("sequence")) == F.col("sequence"))
+            .select("id", "text_hash", "question_id", F.lit(1).cast("long").alias("windows"), F.lit(1.0).alias("share"),
+                    F.lit(False).alias("changed")).distinct())
+
+
 def find_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", text: str = "text",
                    question_id: str = "item_id", question_text: str = "text") -> DataFrame:
     """Documents that hold questions: ``id``, ``text_hash``, ``question_id``,
     the number and ``share`` of the question's windows found, and whether
-    values were ``changed``."""
+    values were ``changed``.  A question looked up as a whole has one window."""
     # read in both ways, because a document may have the first word of a sentence in small letters
     first, second = (windows(questions.dropDuplicates([question_id, question_text]), F.col(question_text),
                              [F.col(question_id).alias("question_id"), F.xxhash64(question_text).alias("question_hash")], starts)
@@ -111,22 +146,32 @@ def find_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", te
         "question_id", "question_hash", F.col("position").alias("asked_at"), "hash", F.col("words").alias("asked"))
     asked = stored(asked, "question-windows")
     sizes = asked.groupBy("question_id", "question_hash").agg(F.count_distinct("asked_at").alias("of"))
+    same_question = F.col("question_id").eqNullSafe(F.col("q")) & F.col("question_hash").eqNullSafe(F.col("qh"))
+    named = sizes.withColumnsRenamed({"question_id": "q", "question_hash": "qh"})
+    whole = stored(questions.select(F.col(question_id).alias("question_id"), F.xxhash64(question_text).alias("question_hash"),
+                                    _exact_words(F.col(question_text)).alias("sequence")).where(F.size("sequence") > 0)
+                   .join(named, same_question, "left_anti").select("question_id", "sequence").distinct(), "whole-questions")
+    sequences = find_sequences(docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")), whole)
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     met = windows(docs, F.col(text), [F.col(id).alias("id"), F.xxhash64(text).alias("text_hash")]).join(asked, "hash")
     aligned = met.groupBy("id", "text_hash", "question_id", "question_hash",
                           (F.col("position") - F.col("asked_at")).alias("shift")).agg(
-        F.collect_set("asked_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(_slots("words")))).alias("slots"))
+        F.collect_set("asked_at").alias("places"),
+        F.collect_set(F.when(~F.exists(_slots("words"), lambda p: p["asked"] != p["found"]), F.col("asked_at"))).alias("unchanged"),
+        F.array_distinct(F.flatten(F.collect_set(_slots("words")))).alias("slots"))
     consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
     changed = F.exists("slots", lambda p: p["asked"] != p["found"])
-    return (aligned.where(consistent)
-            .groupBy("id", "text_hash", "question_id", "question_hash")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"),
-                 F.bool_or(changed).alias("changed"))
-            .join(sizes.withColumnsRenamed({"question_id": "q", "question_hash": "qh"}),
-                  F.col("question_id").eqNullSafe(F.col("q")) & F.col("question_hash").eqNullSafe(F.col("qh")))
-            .withColumn("share", F.col("windows") / F.col("of")).where(F.col("share") >= SHARE)
-            .select("id", "text_hash", "question_id", "windows", "share", "changed"))
+    passage = _longest_passage("unchanged")
+    found = (aligned.where(consistent | (passage >= PASSAGE))
+             .withColumn("places", F.when(consistent, F.col("places")).otherwise(F.col("unchanged")))
+             .groupBy("id", "text_hash", "question_id", "question_hash")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"),
+                  F.bool_or(changed & consistent).alias("changed"), F.max(passage).alias("passage"))
+             .join(named, same_question)
+             .withColumn("share", F.col("windows") / F.col("of")).where((F.col("share") >= SHARE) | (F.col("passage") >= PASSAGE))
+             .select("id", "text_hash", "question_id", "windows", "share", "changed"))
+    return found if sequences is None else found.union(sequences)
 
 
 def without_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", text: str = "text",

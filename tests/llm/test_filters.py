@@ -116,6 +116,16 @@ def test_values_may_become_equal_and_units_singular(spark):
     assert leaks(spark, question, equal, single, clash) == {0: True, 1: True}
 
 
+def test_long_quotes_and_short_questions_are_found(spark):
+    # questions made up for the test
+    long = prose(11, 480)
+    quote = " ".join(long.split()[120:220])
+    assert leaks(spark, long, "We read: " + quote, " ".join(long.split()[120:135]), prose(12)) == {0: False}
+    assert leaks(spark, "What is 7 times 8?", PROSE + "what is 7 times 8", "what is 7 times 9") == {0: False}
+    numbers = "Add 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11 and 12."
+    assert leaks(spark, numbers, PROSE + numbers + " " + PROSE, numbers.replace("12", "13")) == {0: False}
+
+
 def der(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body
