@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import chat_format, decontamination, quality_rules, secret_scan, sequence_packing, simhash, suffix_dedup, token_store, url_filter, warc
+from meterline.llm import (
+    byte_bpe, chat_format, decontamination, lexical_search, merkle, quality_rules, secret_scan, sequence_packing, simhash,
+    suffix_dedup, token_store, url_filter, warc)
 from meterline.llm.common import stored
 from meterline.sources.raw import read_table
 
@@ -121,3 +123,28 @@ def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     return suffix_dedup.without_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).cast("long").alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_checked(docs: DataFrame, received: str = "received") -> DataFrame:
+    """Check documents as received (their text in column ``received``) against the manifest of all documents."""
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", merkle.row_hash(*others, F.col("text")).alias("leaf"),
+                         merkle.row_hash(*others, F.col(received)).alias("received"))
+    return merkle.prove(leaves, "doc_id", "source").select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def documents_for_questions(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that have most in common with each benchmark question."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    best = lexical_search.best_documents(docs, read_table(spark, base, "benchmark"))
+    return best.select(F.col("question_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def encoded_and_decoded(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document under a byte-level vocabulary, and what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, base, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("tokens"))
+    return docs.select("doc_id", F.expr("octet_length(tokens.ids) div 4").alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
