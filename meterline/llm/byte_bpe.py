@@ -16,8 +16,8 @@ ends, so tokens can be put back, all at once or in part, without going through
 those before them.
 
 Odd rows: a null or empty text has no tokens and decodes to nothing.  Strings that
-look like special tokens are ordinary text.  Repeated rows are encoded alike; other
-columns play no part.
+look like special tokens are ordinary text.  Repeated rows are encoded alike.  Other columns
+go along, unless they have the name of a new one.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ import base64
 import heapq
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,9 +48,9 @@ BORDER = 0x110000
 #: Code points that are white space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-#: Code points that are encoded together (about 30 MB of arrays); a longer text is a batch of its own.
+#: Bytes that are worked on together (some ten times as much in arrays); a longer text is by itself.
 TOGETHER = 1 << 20
-#: Pieces remembered by a process before it starts afresh, and their most bytes (under 300 MB in all).
+#: Pieces remembered by a process before it starts afresh, and their most bytes (about 200 MB in all).
 REMEMBERED, LONGEST = 1_000_000, 64
 
 
@@ -214,36 +215,41 @@ def vocabulary(path: str) -> ByteVocabulary:
     return ByteVocabulary(path)
 
 
-def _together(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts with about TOGETHER code points."""
-    some, size = [], 0
-    for text in texts:
-        if some and size + len(text) > TOGETHER:
-            yield some
-            some, size = [], 0
-        some.append(text)
-        size += len(text)
-    if some:
-        yield some
-
-
-def encoded(text: Column, ranks: str) -> Column:
-    """``ids`` of a text and the byte where each token ends (``ends``), as arrays of
-    little-endian unsigned integers of 32 and 64 bits.  ``ranks`` is the vocabulary file."""
-    @F.pandas_udf(T.StructType().add("ids", "binary").add("ends", "binary"))
-    def encode(texts: pd.Series) -> pd.DataFrame:
+def _in_parts(rows: DataFrame, old: list[str], new: list[str], work: Callable[[list[pa.Array]], list[list[bytes]]]) -> DataFrame:
+    """Rows whose columns ``old`` are replaced by binary columns ``new``.  A batch is
+    worked on in parts of about TOGETHER bytes, so that memory holds the results of one."""
+    kept = [c for c in rows.columns if c not in (*old, *new)]
+    schema = T.StructType([*[rows.schema[c] for c in kept], *[T.StructField(c, T.BinaryType()) for c in new]])
+
+    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            upto, first = np.cumsum(pc.fill_null(pc.binary_length(batch[old[0]]), 0).to_numpy().astype(np.int64)), 0
+            while first < len(batch):
+                before = upto[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(upto, before + TOGETHER, "right")))
+                part = batch.slice(first, last - first)
+                done = work([part[c] for c in old])
+                yield pa.record_batch([*[part[c] for c in kept], *[pa.array(d, pa.binary()) for d in done]], names=[*kept, *new])
+                first = last
+
+    return rows.select(*[F.col(f"`{c}`") for c in (*kept, *old)]).mapInArrow(replaced, schema)
+
+
+def encode_texts(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """The rows with their text replaced by ``ids`` and the byte where each token ends
+    (``ends``), as little-endian unsigned 32-bit integers.  ``ranks`` is the vocabulary file."""
+    def encode(columns: list[pa.Array]) -> list[list[bytes]]:
         words = vocabulary(ranks)
-        ids = [one for some in _together(texts.tolist()) for one in words.encode(some)]
-        return pd.DataFrame({"ids": ids, "ends": [words.ends(one).astype("<u8").tobytes() for one in ids]})
+        ids = words.encode([t or "" for t in columns[0].to_pylist()])
+        return [ids, [words.ends(one).astype("<u4").tobytes() for one in ids]]
 
-    return encode(F.coalesce(text, F.lit("")))
+    return _in_parts(docs, [text], ["ids", "ends"], encode)
 
 
-def decoded(tokens: Column, ranks: str) -> Column:
-    """The bytes that ``encoded`` tokens stand for."""
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series, ends: pd.Series) -> pd.Series:
+def decode_tokens(tokens: DataFrame, ranks: str) -> DataFrame:
+    """The rows with ``ids`` and ``ends`` replaced by the bytes they stand for (``decoded``)."""
+    def decode(columns: list[pa.Array]) -> list[list[bytes]]:
         words = vocabulary(ranks)
-        return pd.Series([words.decode(a, np.frombuffer(b, "<u8").astype(np.int64)) for a, b in zip(ids, ends)], dtype=object)
+        return [[words.decode(ids, np.frombuffer(ends, "<u4").astype(np.int64)) for ids, ends in zip(*(c.to_pylist() for c in columns))]]
 
-    return decode(tokens["ids"], tokens["ends"])
+    return _in_parts(tokens, ["ids", "ends"], ["decoded"], decode)

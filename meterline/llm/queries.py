@@ -145,6 +145,6 @@ def documents_for_questions(spark: SparkSession, base: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document under a byte-level vocabulary, and what they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    docs = read_table(spark, base, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("tokens"))
-    return docs.select("doc_id", F.expr("octet_length(tokens.ids) div 4").alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
-                       F.sha2(byte_bpe.decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"))
+    tokens = byte_bpe.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), ranks)
+    counted = tokens.select("*", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+    return byte_bpe.decode_tokens(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

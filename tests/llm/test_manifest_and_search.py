@@ -148,10 +148,12 @@ def test_long_pieces_and_parts_of_a_text(bytes_and_reference):
     assert own.decode(ids[8:20], ends[2:5]) == text.encode()[ends[1]:ends[4]]
 
 
-def test_tokens_of_a_column(spark):
+def test_tokens_of_a_table(spark):
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    docs = spark.createDataFrame([(1, "Hello, wörld"), (2, None), (2, ""), (None, "x" * 99)], "doc_id long, text string")
-    tokens = docs.select("text", byte_bpe.encoded(F.col("text"), ranks).alias("tokens"))
-    rows = tokens.select("text", "tokens.ids", byte_bpe.decoded(F.col("tokens"), ranks).alias("back")).collect()
-    assert [bytes(r.back).decode() for r in rows] == [r.text or "" for r in rows]
-    assert [len(r.ids) for r in rows][1:3] == [0, 0]
+    texts = ["Hello, wörld", None, "", "x" * 99, "many words " * 200_000, "after"]
+    docs = spark.createDataFrame([(k or None, t, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, copy string, ends string")
+    tokens = byte_bpe.encode_texts(docs, ranks)
+    assert tokens.columns == ["doc_id", "copy", "ids", "ends"]
+    rows = byte_bpe.decode_tokens(tokens, ranks).collect()
+    assert [bytes(r.decoded).decode() for r in rows] == [r.copy or "" for r in rows] == [t or "" for t in texts]
+    assert byte_bpe.encode_texts(docs.limit(0), ranks).count() == 0
