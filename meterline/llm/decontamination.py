@@ -10,7 +10,8 @@ may change between singular and plural.
 
 A long unchanged passage of a question counts whatever its share.  Questions without
 a window of enough plain words, such as short ones, are looked up as whole exact
-sequences of words.
+sequences of words.  Those of under five words say nothing about where a text comes
+from: they are not searched, and ``not_searched`` lists them.
 
 Everything runs as DataFrame expressions.  Odd rows: a null or empty text matches
 nothing.  Repeated documents are found alike; documents with the same
@@ -32,6 +33,8 @@ LITERALS = 4
 SHARE = 0.3
 #: It also holds a question if this many words in a row are unchanged.
 PASSAGE = 30
+#: Questions with fewer words, such as "Yes", occur in any text and are not searched.
+SHORTEST = 5
 #: Question windows up to this number (under 100 MB) go to every executor;
 #: more are joined by a shuffle of both sides.
 BROADCAST_WINDOWS = 300_000
@@ -114,6 +117,11 @@ def _exact_words(text: Column) -> Column:
     return words(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " ")))
 
 
+def not_searched(questions: DataFrame, question_text: str = "text") -> DataFrame:
+    """The questions that have too few words to be looked for."""
+    return questions.where(F.size(_exact_words(F.col(question_text))) < SHORTEST)
+
+
 def find_sequences(docs: DataFrame, questions: DataFrame) -> DataFrame | None:
     """Documents (``id``, ``text_hash``, ``text``) that hold the whole ``sequence`` of a
     question word by word; None if there are no sequences."""
@@ -149,7 +157,7 @@ def find_questions(docs: DataFrame, questions: DataFrame, id: str = "doc_id", te
     same_question = F.col("question_id").eqNullSafe(F.col("q")) & F.col("question_hash").eqNullSafe(F.col("qh"))
     named = sizes.withColumnsRenamed({"question_id": "q", "question_hash": "qh"})
     whole = stored(questions.select(F.col(question_id).alias("question_id"), F.xxhash64(question_text).alias("question_hash"),
-                                    _exact_words(F.col(question_text)).alias("sequence")).where(F.size("sequence") > 0)
+                                    _exact_words(F.col(question_text)).alias("sequence")).where(F.size("sequence") >= SHORTEST)
                    .join(named, same_question, "left_anti").select("question_id", "sequence").distinct(), "whole-questions")
     sequences = find_sequences(docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")), whole)
     if asked.count() <= BROADCAST_WINDOWS:

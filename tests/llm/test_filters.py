@@ -122,6 +122,9 @@ def test_long_quotes_and_short_questions_are_found(spark):
     quote = " ".join(long.split()[120:220])
     assert leaks(spark, long, "We read: " + quote, " ".join(long.split()[120:135]), prose(12)) == {0: False}
     assert leaks(spark, "What is 7 times 8?", PROSE + "what is 7 times 8", "what is 7 times 9") == {0: False}
+    assert leaks(spark, "Yes?", "Yes", "Oh yes. " + PROSE) == {}
+    assert [r.text for r in decontamination.not_searched(spark.createDataFrame(
+        [("Yes?",), (None,), ("What is 7 times 8?",)], "text string")).collect()] == ["Yes?", None]
     numbers = "Add 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11 and 12."
     assert leaks(spark, numbers, PROSE + numbers + " " + PROSE, numbers.replace("12", "13")) == {0: False}
 
