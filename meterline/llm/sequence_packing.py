@@ -6,7 +6,7 @@ alone, which never has more entries than a sequence has tokens: a linear program
 over configurations (sets of lengths that fit a sequence) is approximated by
 multiplicative weights, where a knapsack program finds the next configurations at
 the current prices, and the solution is rounded.  What rounding leaves over is
-packed best-fit; where best-fit alone needs no more sequences, its plan is taken.
+packed best-fit; only where best-fit alone needs fewer sequences is its plan taken.
 Pieces then find their place by their rank among pieces of their length, so no
 task ever holds all pieces of a frequent length.
 
@@ -143,7 +143,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Bins:
         if number:
             bins.append((contents, number))
             left.subtract({n: k * number for n, k in times.items()})
-    return min(best_fit(histogram, capacity), bins + best_fit(+left, capacity), key=lambda plan: sum(number for _, number in plan))
+    return min(bins + best_fit(+left, capacity), best_fit(histogram, capacity), key=lambda plan: sum(number for _, number in plan))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

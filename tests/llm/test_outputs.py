@@ -55,6 +55,13 @@ def test_plans_use_every_piece_and_few_sequences():
         assert sum(number for _, number in bins) <= 1.01 * least + 2
 
 
+def test_the_program_decides_where_best_fit_is_no_better(monkeypatch):
+    lengths, mixed = {1000: 2, 500: 4}, (1000, 500, 500)
+    assert sorted(sequence_packing.best_fit(lengths, 2048)) == [((500,) * 4, 1), ((1000, 1000), 1)]
+    monkeypatch.setattr(sequence_packing, "solve_configurations", lambda *_: [(mixed, 2.0)])
+    assert sequence_packing.plan_sequences(lengths, 2048) == [(mixed, 2)]
+
+
 def test_plans_pair_frequent_lengths():
     count = lambda lengths: sum(number for _, number in sequence_packing.plan_sequences(lengths, 2048))
     assert count({1100: 1000, 512: 1000}) == 1000
