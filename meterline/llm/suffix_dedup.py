@@ -15,8 +15,8 @@ is removed.  Strings to compare are found in three steps:
    starts there shares ``SPAN`` symbols with its neighbour in the sorted suffixes of
    the strings with such a core.
 
-Where very many stretches have one core, their windows are instead counted one by
-one, as rows that Spark combines and deals out by their bytes.
+Copies of a string are sorted once.  Where very many different strings have one core,
+their windows are instead counted one by one, by a hash that Spark deals out.
 
 The sorted suffixes of many strings are built column by column: each round puts one
 more symbol in front of every string, finds where the new suffixes belong from where
@@ -48,7 +48,7 @@ ANCHOR = 16
 SPAN = 48
 #: The bit map has 32 bits or more for each repeated core, but never more than this (32 MB).
 MOST_BITS = 2 ** 28
-#: Strings sorted together; with more stretches than this at one core, windows are counted instead.
+#: Strings sorted together; with more different ones than this at one core, windows are counted instead.
 STRINGS = 4000
 #: Suffixes read and written at once.
 BLOCK = 1 << 19
@@ -200,16 +200,34 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 def counted_windows(strings: DataFrame) -> DataFrame:
     """The repeated windows of strings (``string``, ``core``, ``left``, ``right`` and
-    their ``count``), found by counting every window: ``string`` and ``spans``."""
-    windows = strings.withColumn("k", F.explode(F.expr(f"sequence(0L, length(left) + length(right) + 1L - {SPAN})"))).select(
-        "string", "k", "count", "core", F.expr("substring(left, cast(k as int) + 1)").alias("before"),
-        F.expr(f"substring(right, 1, cast({SPAN - 1} - length(left) + k as int))").alias("after"))
-    window = ["core", "before", "after"]
-    again = windows.groupBy(*window).agg(F.sum("count").alias("n")).where("n > 1").select(*window)
-    return windows.join(again, window, "left_semi").groupBy("string").agg(
+    their ``count``), found by counting the hash of every window: ``string`` and ``spans``."""
+    windows = strings.withColumn("k", F.explode(F.expr(f"sequence(0L, length(left) + length(right) + 1L - {SPAN})")))
+    before = F.expr("substring(left, cast(k as int) + 1)")
+    after = F.expr(f"substring(right, 1, cast({SPAN - 1} - length(left) + k as int))")
+    window = F.unhex(F.md5(F.concat("core", F.chr(F.length(before)).cast("binary"), before, after)))
+    windows = windows.select("string", "k", "count", window.alias("window"))
+    again = windows.groupBy("window").agg(F.sum("count").alias("n")).where("n > 1").select("window")
+    return windows.select("string", "k", "window").join(again, "window", "left_semi").groupBy("string").agg(
         F.collect_set(F.struct(F.col("k").alias("a"), (F.col("k") + 1).alias("b"))).alias("spans"))
 
 
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """A table of bits in which each ``key`` is marked; few others are, unless there are very many."""
+    bits = min(MOST_BITS, max(2 ** 16, 1 << (32 * keys.count()).bit_length()))
+    spot = F.col("key").bitwiseAND(F.lit(bits - 1))
+    words = keys.groupBy(F.shiftright(spot, 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 31 as int))")).alias("bits")).toArrow()
+    table = np.zeros(bits // 32, np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return table
+
+
+def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the keys (unsigned) are marked."""
+    spot = keys & np.uint64(32 * len(table) - 1)
+    return (table[spot >> np.uint64(5)] >> (spot & np.uint64(31)).astype(np.uint32) & 1) == 1
+
+
 def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
     """For each text with repeated windows its two hashes and ``spans``, the byte
     ranges to remove (they may touch or overlap)."""
@@ -222,25 +240,18 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
                 found = [stretches(data, length)[1] for data in batch["data"].iloc[first:first + 500]]
                 yield pd.DataFrame({"core": np.concatenate(found).view(np.int64)})
 
-    again = stored(texts.select("data").mapInPandas(cores, "core long").groupBy("core").count().where("count > 1").select("core"), "cores")
-    bits = min(MOST_BITS, max(2 ** 16, 1 << (32 * again.count()).bit_length()))
-    spot = F.col("core").bitwiseAND(F.lit(bits - 1))
-    words = again.groupBy(F.shiftright(spot, 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(core & 31 as int))")).alias("bits")).toArrow()
-    table = np.zeros(bits // 32, np.uint32)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    marked = spark.sparkContext.broadcast(table)
+    again = stored(texts.select("data").mapInPandas(cores, "core long").groupBy("core").count().where("count > 1")
+                   .select(F.col("core").alias("key")), "cores")
+    known = spark.sparkContext.broadcast(bit_map(again))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        exact, table = xxhash.xxh3_128_digest, marked.value
+        exact = xxhash.xxh3_128_digest
         for batch in batches:
             for first in range(0, len(batch), 200):
                 rows, some = [], batch.iloc[first:first + 200]
                 for k1, k2, data in zip(some["k1"], some["k2"], some["data"]):
                     places, found = stretches(data, length)
-                    found &= np.uint64(bits - 1)
-                    hit = table[found >> np.uint64(5)] >> (found & np.uint64(31)).astype(np.uint32) & 1
-                    for a, b, c, d in places[hit == 1].tolist():
+                    for a, b, c, d in places[marked(known.value, found)].tolist():
                         core, left, right = exact(data[c:d]), data[a:c], data[d:b + length]
                         rows.append((k1, k2, a, exact(core + bytes([len(left)]) + left + right), core, left, right))
                 if rows:
@@ -279,17 +290,14 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = 400) ->
         if waiting and len(rows := pd.concat(waiting, ignore_index=True)):
             yield settled(rows)
 
-    crowded = stored(found.groupBy("core").count().where(F.col("count") > STRINGS).select("core"), "crowded")
+    strings = stored(found.groupBy("string", "core", "left", "right").count(), "strings")
+    crowded = stored(strings.groupBy("core").count().where(F.col("count") > STRINGS).select("core"), "crowded")
     some_crowded = not crowded.isEmpty()
-
-    def strings(kind: str) -> DataFrame:
-        rows = found.join(F.broadcast(crowded), "core", kind) if some_crowded else found
-        return rows.groupBy("string", "core", "left", "right").count()
-
-    spans = strings("left_anti").repartition("core").sortWithinPartitions("core").mapInPandas(
+    few = strings.join(crowded, "core", "left_anti") if some_crowded else strings
+    spans = few.repartition("core").sortWithinPartitions("core").mapInPandas(
         compare, "string binary, spans array<struct<a:long,b:long>>").where(F.size("spans") > 0)
     if some_crowded:
-        spans = spans.unionByName(counted_windows(strings("left_semi")))
+        spans = spans.unionByName(counted_windows(strings.join(crowded, "core", "left_semi")))
     covered = F.transform("spans", lambda s: F.struct((F.col("at") + s["a"]).alias("a"), (F.col("at") + s["b"] - 1 + length).alias("b")))
     return (found.select("k1", "k2", "at", "string").distinct().join(spans, "string")
             .groupBy("k1", "k2").agg(F.flatten(F.collect_list(covered)).alias("spans")))
@@ -319,10 +327,18 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
     def cut(data: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([kept_bytes(d, r) for d, r in zip(data, ranges)], columns=["kept", "n_spans"])
 
+    table = docs.sparkSession.sparkContext.broadcast(bit_map(spans.select(F.col("k1").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(keys: pd.Series) -> pd.Series:
+        return pd.Series(marked(table.value, keys.to_numpy().view(np.uint64)))
+
     k1, k2 = text_keys(text)
     columns = [c for c in docs.columns if c not in ("kept", "n_spans")]
-    row = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in columns]).alias("row"), k1, k2, F.col(text).cast("binary").alias("data"))
-    joined = row.join(spans, ["k1", "k2"], "left")
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in columns]).alias("row"), k1, k2,
+                       F.col(text).cast("binary").alias("data"))
     whole = F.struct(F.col("data").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
+    others = rows.where(~may_repeat("k1")).select("row", whole.alias("cut"))  # these need not meet the spans
+    joined = rows.where(may_repeat("k1")).join(spans, ["k1", "k2"], "left")
     cut_ = F.when(F.col("spans").isNull(), whole).otherwise(cut(F.coalesce("data", F.lit(b"")), F.coalesce("spans", F.array())))
-    return joined.select("row", cut_.alias("cut")).select(*[F.col(f"row.`{c}`") for c in columns], "cut.kept", "cut.n_spans")
+    return joined.select("row", cut_.alias("cut")).union(others).select(*[F.col(f"row.`{c}`") for c in columns], "cut.kept", "cut.n_spans")

@@ -106,6 +106,20 @@ def test_a_passage_of_many_texts_is_not_compared_by_one_task(spark, monkeypatch)
     assert [got[i] for i in range(len(texts))] == repeated_bytes([t.encode() for t in texts], 400)
 
 
+def test_plain_copies_are_sorted_once(spark, monkeypatch):
+    """However many copies there are, their strings stay in the suffix files."""
+    texts = [text(70, 120)] * 300 + [text(70, 120)[:500] + text(71)]
+
+    def counted(strings):
+        raise AssertionError("copies are not different strings")
+
+    monkeypatch.setattr(suffix_dedup, "STRINGS", 20)
+    monkeypatch.setattr(suffix_dedup, "counted_windows", counted)
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.without_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == repeated_bytes([t.encode() for t in texts], 400)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 100), st.integers(0, 60), st.integers(0, 60)), min_size=2, max_size=12), st.integers(1, 3))
 def test_sorted_suffixes_find_shared_symbols(tmp_path_factory, pieces, symbols):
