@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import settings
+
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
                  partition_by: Sequence[str] | None = None) -> None:
@@ -96,15 +98,17 @@ def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluste
 
     Spark rebalances the rows by the partition column: small values share a
     task and a large one is split over several, by the sizes seen in the
-    shuffle itself, so the input is read once.  Rows are sorted within each
-    task by (partition, cluster), so Parquet min/max statistics let readers
-    skip files.  A rerun replaces the table.
+    shuffle itself, so the input is read once.  Small inputs are still dealt to
+    all cores, because opening a folder per value takes longer than its rows.
+    Rows are sorted within each task by (partition, cluster), so Parquet min/max
+    statistics let readers skip files.  A rerun replaces the table.
     """
     laid_out = df.hint("rebalance", partition).sortWithinPartitions(partition, cluster)
     writer = laid_out.write.mode("overwrite").format("parquet").partitionBy(partition)
     if location:
         writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    with settings(df.sparkSession, spark__sql__adaptive__coalescePartitions__minPartitionSize="16k"):
+        writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
