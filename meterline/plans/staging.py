@@ -7,17 +7,19 @@ columns into one 21-column layout shared by both services.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import (
-    PAYMENT_TYPE_LABELS, cast_decimal, payment_type_code, payment_type_label, safe_cast_int,
-    trip_key)
+    PAYMENT_TYPE_LABELS, PAYMENT_TYPE_OTHER, TRIP_KEY_NULL_MARKER, cast_decimal, payment_type_code,
+    payment_type_label, safe_cast_int, trip_key)
 from meterline.operators import quality as q
 from meterline.operators.relational import dedupe_by_key, test_run_limit, two_role_join
 from meterline.schemas import dropoff_column, pickup_column
 from meterline.session import run_dir
-from meterline.sinks.writers import create_table_as, create_view
+from meterline.sinks.writers import create_table_as, create_view, stored_view
 from meterline.sources.raw import read_trips, read_zones
 
 STAGED_COLUMNS = [
@@ -66,6 +68,38 @@ def stage_trips(raw: DataFrame, service: str, is_test_run: bool = False) -> Data
     return test_run_limit(staged, is_test_run, TEST_RUN_ROWS, order=["tripid"])
 
 
+def staging_query(table: str, service: str, columns: Sequence[str]) -> str:
+    """The staging model of a stored trip table as SQL, for a view that other sessions read.
+
+    It is ``stage_trips`` in another form: a view can hold a query, but not a DataFrame."""
+    number = lambda c, otherwise: f"try_cast(nanvl({c}, NULL) AS decimal(38,9))" if c in columns else f"CAST({otherwise} AS decimal(38,9))"
+    values = {
+        "ratecodeid": "RatecodeID", "pickup_locationid": "PULocationID", "dropoff_locationid": "DOLocationID",
+        "dropoff_datetime": dropoff_column(service), "store_and_fwd_flag": "store_and_fwd_flag",
+        "passenger_count": "passenger_count", "trip_distance": number("trip_distance", "NULL"),
+        "trip_type": "trip_type" if "trip_type" in columns else "1L",
+        **{c: number(c, 0) for c in MONEY_COLUMNS}, "payment_type": "coalesce(payment_type, 0L)"}
+    row = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    labels = " ".join(f"WHEN {code} THEN '{label}'" for code, label in PAYMENT_TYPE_LABELS.items())
+    key = ", ".join(f"coalesce({part}, '{TRIP_KEY_NULL_MARKER}')" for part in
+                    ("CAST(vendorid AS string)", "substring(CAST(pickup_datetime AS string), 1, 19)"))
+    derived = {"tripid": f"md5(concat_ws('-', {key}))", "vendorid": "vendorid", "pickup_datetime": "pickup_datetime",
+               "payment_type_description": f"CASE kept.payment_type {labels} ELSE '{PAYMENT_TYPE_OTHER}' END"}
+    staged = ", ".join(f"{derived.get(c, f'kept.{c}')} AS {c}" for c in STAGED_COLUMNS)
+    return f"""
+        SELECT {staged}
+        FROM (SELECT vendorid, pickup_datetime, min(struct({", ".join(values)})) AS kept
+              FROM (SELECT VendorID AS vendorid, {pickup_column(service)} AS pickup_datetime, {row}
+                    FROM {table} WHERE VendorID IS NOT NULL)
+              GROUP BY vendorid, pickup_datetime)"""
+
+
+def staged_view(spark: SparkSession, table: str, service: str, name: str | None = None) -> DataFrame:
+    """Store the staging model of a catalog table as a view (by default under the model's
+    name), replacing an older one.  The view follows the table."""
+    return stored_view(spark, name or MODEL_NAMES[service], staging_query(table, service, spark.table(table).columns))
+
+
 def staging_rules(model: DataFrame, zones: DataFrame, dropoff_severity: str = "warn") -> list[q.Check]:
     """The rules of a staged trip model."""
     return [

@@ -27,6 +27,18 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     return spark.table(name)
 
 
+def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Let a table read the Parquet files of a folder from now on.  An existing table is
+    switched in one step, and the files it has read so far stay."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)  # a result without rows has no folder yet
+    if not spark.catalog.tableExists(name):
+        return external_table(spark, name, location, schema=schema)
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """A source or an earlier model, by name."""
     return spark.table(name)
