@@ -43,6 +43,18 @@ def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, list(dfs))
 
 
+def multiset_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows that occur a different number of times in two tables of the same columns:
+    ``change`` ('added' or 'removed'), how many ``copies``, and the row.
+
+    One aggregate over both tables, so copies are combined before the shuffle and no
+    table is joined to the other.  NULL equals NULL and NaN equals NaN."""
+    signed = first.withColumn("_step", F.lit(-1)).unionByName(second.withColumn("_step", F.lit(1)))
+    counted = signed.groupBy(*first.columns).agg(F.sum("_step").alias("_more")).where(F.col("_more") != 0)
+    return counted.select(F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"),
+                          F.abs("_more").alias("copies"), *first.columns)
+
+
 def concat_by_name(dfs: Iterable[DataFrame]) -> DataFrame:
     """Append tables matching columns by name; a column missing from an input
     is NULL for its rows."""

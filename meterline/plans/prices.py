@@ -92,6 +92,20 @@ def price_daily_return(bars: DataFrame) -> DataFrame:
     return with_prev.withColumn("daily_return", ret)
 
 
+def symbol_trailing_30_days(bars: DataFrame) -> DataFrame:
+    """For each symbol and trading day, figures over the 30 calendar days up to it.
+
+    The frame is one of dates, not of rows, so it holds fewer rows after days without
+    trading.  A day whose bars disagree on close or volume has none."""
+    agreed = lambda c: F.when(F.min(c) == F.max(c), F.min(c))
+    daily = bars.groupBy("Org", "Date").agg(agreed("Close").alias("close"), agreed("Volume").alias("_volume"))
+    last_30 = Window.partitionBy("Org").orderBy(F.unix_date("Date")).rangeBetween(-29, 0)
+    return daily.select(
+        "Org", "Date", "close", F.count(F.lit(1)).over(last_30).alias("trading_days"),
+        F.min("close").over(last_30).alias("low_close"), F.max("close").over(last_30).alias("high_close"),
+        F.avg("close").over(last_30).alias("mean_close"), F.sum("_volume").over(last_30).alias("total_volume"))
+
+
 def sector_price_index(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily price index per sector, starting at 100: the running product of the
     mean daily return of its symbols, each weighing the same.
@@ -268,6 +282,10 @@ def price_daily_return_job(spark: SparkSession, base: str) -> DataFrame:
     return price_daily_return(read_bars(spark, base))
 
 
+def symbol_trailing_30_days_job(spark: SparkSession, base: str) -> DataFrame:
+    return symbol_trailing_30_days(read_bars(spark, base))
+
+
 def symbol_yearly_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return symbol_yearly_summary(read_table(spark, base, "price_bars"))
 

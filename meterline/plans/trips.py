@@ -85,6 +85,22 @@ def monthly_zone_revenue(trips: DataFrame) -> DataFrame:
         F.avg(nan_to_null("trip_distance")).alias("avg_distance"))
 
 
+def revenue_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per (service, pickup borough, month), with all subtotals.
+
+    A column left out of a subtotal is NULL and its flag is true, which tells it from a
+    group whose value is NULL.  Trips are counted per zone id first, so the eight levels
+    are built from those few rows and not from the trips."""
+    zone_months = trips.groupBy("service", "PULocationID", F.to_date(F.trunc("pickup_datetime", "month")).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(nan_to_null("total_amount")).alias("total_amount"))
+    named = lookup_join(zone_months, zones, "PULocationID", "LocationID", how="left", columns=["LocationID", "Borough"])
+    levels = named.withColumnRenamed("Borough", "borough").cube("service", "borough", "pickup_month").agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in
+          (("service", "all_services"), ("borough", "all_boroughs"), ("pickup_month", "all_months"))],
+        F.sum("trips").alias("trips"), F.sum("total_amount").alias("total_amount"))
+    return levels.where("trips IS NOT NULL")
+
+
 def payment_type_summary(trips: DataFrame) -> DataFrame:
     """Trips and revenue per (service, payment code) with its description;
     a missing code is 0."""
@@ -468,3 +484,7 @@ def trips_concat_by_name_job(spark: SparkSession, base: str) -> DataFrame:
 
 def service_share_by_zone_job(spark: SparkSession, base: str) -> DataFrame:
     return service_share_by_zone(*[read_trips(spark, base, s) for s in ("green", "yellow", "fhv")], read_zones(spark, base))
+
+
+def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
+    return revenue_subtotals(_both(spark, base, ["PULocationID", "total_amount"]), read_zones(spark, base))

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["green_trips", "yellow_trips", "fhv_trips", "taxi_zones", "trip_files", "price_bars", "companies", "enrollees"]
+TABLES = ["green_trips", "yellow_trips", "fhv_trips", "taxi_zones", "trip_files", "price_bars", "companies", "enrollees", "events"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
