@@ -12,7 +12,7 @@ from meterline.schemas import REPORT_COLUMNS, TRIP_SCHEMAS, pickup_column
 from meterline.streaming.files import DEFAULT_FILES_PER_BATCH, stream_landed_bars, stream_landed_trips
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -24,7 +24,7 @@ def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
     The sink's commit log makes each micro-batch visible exactly once, and the
     source's checkpoint remembers finished files.
     """
-    _run(stream.writeStream.format("parquet").outputMode("append")
+    run_to_end(stream.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
 
 
@@ -102,7 +102,7 @@ def streaming_zone_hourly_counts(spark: SparkSession, landed_folder: str, sink:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return current_hourly_counts(spark, sink)
 
