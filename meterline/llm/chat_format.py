@@ -9,7 +9,8 @@ restored exactly.  The parts to learn from, the assistant's texts, come as spans
 
 Odd rows: a null text is empty, a null role is an empty role, a null score is 0.  A
 message whose parent is missing starts a branch of its own.  Of rows that repeat a
-message id in a tree one stays.  Messages that answer each other in a circle raise
+message id in a tree one stays.  Messages without a tree, such as turns with a null
+conversation id, are left out, because nothing says which belong together.  Messages that answer each other in a circle raise
 an error.  An empty table gives an empty result.
 """
 

@@ -3,8 +3,8 @@
 Patterns alone find assignments such as ``token = "..."``, access-key ids and
 long hexadecimal strings.  Everything else that merely looks like base64 or
 hexadecimal is decoded first and reported only if its structure confirms it: a
-private key whose nested lengths all fit (DER, OpenSSH), or a signed token whose
-header names an algorithm.
+private key whose nested lengths all fit (DER, OpenSSH), encrypted or not, or a signed
+token whose header names an algorithm.
 
 Odd rows: a null or empty text has no spans and stays as it is.  Repeated rows
 are scanned alike, and other columns are not touched.
@@ -35,7 +35,9 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _ANY_HEX = re.compile(r"(?:[0-9a-f]{64,}|[0-9A-F]{64,})")
 #: Line breaks may be written out, as in JSON and source strings, also escaped more than once.
 _BREAK = re.compile(r"\\+[nr]")
-_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])*+)-----END [A-Z ]*PRIVATE KEY-----")
+#: An encrypted key may say so in lines before it; then the rest is cipher text.
+_ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:(?:\s|\\+[nr])*(?:Proc-Type|DEK-Info):[ A-Za-z0-9,-]+)*+)"
+                     r"((?:[A-Za-z0-9+/=\s]|\\+[nr/])*+)-----END [A-Z ]*PRIVATE KEY-----")
 
 
 def _decode64(text: str) -> bytes:
@@ -69,6 +71,9 @@ def _is_der_key(data: bytes) -> bool:
     """A version number, then the parts of an RSA, an elliptic-curve or a wrapped key."""
     outer = _elements(data) if data[:1] == b"\x30" else None
     parts = _elements(outer[0][1]) if outer and len(outer) == 1 else None
+    if parts and [tag for tag, _ in parts] == [0x30, 4]:  # how it is encrypted, and the encrypted key
+        how = _elements(parts[0][1])
+        return bool(how) and how[0][0] == 6 and len(parts[1][1]) >= 16
     if not parts or len(parts) < 2 or parts[0][0] != 2 or len(parts[0][1]) != 1:
         return False
     tags = [tag for tag, _ in parts]
@@ -130,8 +135,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             found.update(("private_key", *m.span()) for m in _ANY_HEX.finditer(text, a, b)
                          if _is_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])))
     if "-----BEGIN " in text:
-        found.update(("private_key", *m.span()) for m in _ARMOUR.finditer(text)
-                     if _is_key(_decode64(_BREAK.sub("", m[1]).replace("\\", ""))))
+        for m in _ARMOUR.finditer(text):
+            data = _decode64(_BREAK.sub("", m[2]).replace("\\", ""))
+            if _is_key(data) or ("ENCRYPTED" in m[1] and len(data) >= 64 and len(data) % 8 == 0):
+                found.add(("private_key", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

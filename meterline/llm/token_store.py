@@ -217,5 +217,5 @@ def fetch(store: TokenStore, located: DataFrame) -> DataFrame:
                         rows.append((None if keys[k] == NO_ID else int(keys[k]), r.start + int(ends[k]), len(ids), ids.astype("<u4").tobytes()))
                 yield pd.DataFrame(rows, columns=["id", "start", "n_tokens", "ids"]).astype({"id": "Int64"})
 
-    return (located.join(store.shards, "shard").repartition("file").sortWithinPartitions("file", "record")
+    return (located.join(store.shards, "shard").repartition(max(1, store.shards.count()), "file").sortWithinPartitions("file", "record")
             .mapInPandas(read, "id long, start long, n_tokens long, ids binary"))

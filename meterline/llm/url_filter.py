@@ -4,10 +4,11 @@ Rules name a host and the start of a path, and the longest rule that fits decide
 Pages without a rule are judged by gradient-boosted trees on what the URL looks
 like: its length, depth, share of digits, character entropy, number of parameters,
 and how often pages of the same host suffix are blocked.  The trees learn from the
-URLs that a rule has decided.
+URLs that a rule has decided.  They know nothing of a host suffix without any such URL;
+its pages get a stated default.
 
-Odd rows: a null URL, or one without ``://``, has an empty host and path and is
-judged like any other without a rule.  Repeated rows are judged alike.  If rules
+Odd rows: a null URL, or one without ``://``, has an empty host and path, and gets the
+default.  Repeated rows are judged alike.  If rules
 decide no URL, the rest is allowed; if all their verdicts agree, the rest gets the
 same.  Columns that carry the name of an output column are replaced.  An empty
 table gives an empty result.
@@ -74,12 +75,15 @@ def with_features(pages: DataFrame) -> DataFrame:
         count_chars(F.col("path"), "/").alias("depth"), (count_chars(url, "0-9") / size).alias("digit_share"),
         entropy(url).alias("entropy"), count_chars(F.regexp_extract(url, r"\?([^#]*)", 1), "=").alias("parameters"),
         F.log1p("pages").alias("suffix_pages"),
-        ((F.col("bad") - F.coalesce("blocked", F.lit(0)) + 0.5) / (F.col("judged") - own + 1)).alias("suffix_blocked"))
+        ((F.col("bad") - F.coalesce("blocked", F.lit(0)) + 0.5) / (F.col("judged") - own + 1)).alias("suffix_blocked"),
+        (F.col("judged") > 0).alias("suffix_known"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", training_rows: int = TRAINING_ROWS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", training_rows: int = TRAINING_ROWS,
+               default: str = "allow") -> DataFrame:
     """The columns of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``
-    (``allow`` or ``block``)."""
+    (``allow`` or ``block``).  ``default`` is for pages that neither a rule nor a labelled
+    page of the same host suffix says anything about."""
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col(url))
     rows = pages.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("row"),
@@ -99,6 +103,6 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", traini
         judged = trees.transform(vectors.transform(rows))
     else:
         judged = rows.withColumn("guess", F.lit(float(max(verdicts, default=0))))
-    guess = F.when(F.col("guess") == 1, F.lit("block")).otherwise(F.lit("allow"))
+    guess = F.when(~F.col("suffix_known"), F.lit(default)).when(F.col("guess") == 1, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select(*[F.col(f"row.`{c}`") for c in kept], "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", guess).alias("verdict"))

@@ -31,6 +31,8 @@ from meterline.llm.common import open_folder, shared_uri, stored
 
 #: Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 1 << 20
+#: Bytes of records that a task reads back.
+READ_TOGETHER = 16 << 20
 SKIPPED_FRAME, SEEK_TABLE = 0x184D2A5E, 0x8F92EAB1
 
 
@@ -180,5 +182,6 @@ def read_archive(archive: Archive, index: DataFrame | None = None) -> DataFrame:
                 yield pd.DataFrame(rows).astype({"id": "Int64", "refers_to": "Int64"})
 
     wanted = (index or archive.index).select("file", "frame", "offset", "length")
-    return wanted.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset").mapInPandas(
+    tasks = (wanted.agg(F.sum("length")).first()[0] or 0) // READ_TOGETHER + 1  # by what is read, not by the small index
+    return wanted.repartition(tasks, "file", "frame").sortWithinPartitions("file", "frame", "offset").mapInPandas(
         read, "id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")

@@ -136,6 +136,10 @@ def der(tag, body):
 
 #: Made up for these tests: the outline of a key with nine numbers in it, and a token with an empty payload.
 KEY = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k] * 40)) for k in range(1, 9)))
+#: Also made up: an encrypted key (its cipher, then bytes), and one in the older form with headers.
+SEALED = der(0x30, der(0x30, der(6, b"*\x86H") + der(4, b"salt")) + der(4, bytes(range(96))))
+OLDER = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+         + base64.encodebytes(bytes(range(160))).decode() + "-----END RSA PRIVATE KEY-----")
 TOKEN = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in (json.dumps({"alg": "HS256"}).encode(), b"{}      ", b"s" * 32))
 
 
@@ -145,6 +149,8 @@ TOKEN = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in (json
     ("-----BEGIN RSA PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END RSA PRIVATE KEY-----", "private_key"),
     (json.dumps("-----BEGIN PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END PRIVATE KEY-----")[1:-1], "private_key"),
     ("-----BEGIN PRIVATE KEY-----\\r\\n" + base64.encodebytes(KEY).decode().replace("\n", "\\r\\n").replace("/", "\\/") + "-----END PRIVATE KEY-----", "private_key"),
+    ("-----BEGIN ENCRYPTED PRIVATE KEY-----\n" + base64.encodebytes(SEALED).decode() + "-----END ENCRYPTED PRIVATE KEY-----", "private_key"),
+    (OLDER, "private_key"), (json.dumps(OLDER)[1:-1], "private_key"),
     ("AKIA" + "B2" * 8, "access")])
 def test_encoded_secrets_are_confirmed_by_structure(secret, kind):
     text = f"é before {secret} after"
@@ -181,5 +187,24 @@ def test_url_rules_and_learned_verdicts(spark):
     unruled = [(r.verdict == "block") == (i >= 150) for i, r in judged.items() if i < 300 and r.rule is None]
     assert len(unruled) > 100 and sum(unruled) / len(unruled) > 0.95
     assert (judged[302].host, judged[302].path, judged[302].rule, judged[302].verdict) == ("win1.example.biz", "/x", "win1.example.biz/", "block")
-    assert (judged[300].host, judged[300].path, judged[300].rule) == ("", "", None)
+    assert (judged[300].host, judged[300].path, judged[300].rule, judged[300].verdict) == ("", "", None, "allow")
     assert (judged[303].path, judged[303].rule) == ("", None)
+
+
+def test_secrets_of_the_plain_kinds_by_trying_every_place():
+    # letters and credentials drawn at random for the test
+    pick = random.Random(12)
+    parts = ["password", "Token", "api_key", "apikey", '"', "'", " ", "=", ":", "AKIA", "B2B2B2", "abc123", "deadbeef", "XY/+._-", "\n", "é"]
+    kinds = {"assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
+             "access": re.compile("AKIA[A-Z0-9]+"), "hex": re.compile("[0-9a-f]+")}
+    least = {"assign": lambda m: len(m[2]) >= 12, "access": lambda m: len(m[0]) >= 18, "hex": lambda m: len(m[0]) >= 16}
+    for _ in range(3000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randrange(25)))
+        want = []
+        for kind, pattern in kinds.items():
+            at = 0
+            while at < len(text):
+                found = pattern.match(text, at)
+                want += [(kind, *found.span())] if found and least[kind](found) else []
+                at = found.end() if found else at + 1
+        assert [s for s in secret_scan.find_spans(text) if s[0] in kinds] == sorted(want, key=lambda s: (s[1], list(kinds).index(s[0])))
