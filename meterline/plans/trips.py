@@ -24,11 +24,13 @@ from meterline.operators.predicates import filter_timestamp_range
 from meterline.operators.relational import (
     concat_by_name, lookup_join, orphan_rows, rank_groups, top_k, two_role_join)
 from meterline.schemas import dropoff_column, pickup_column
+from meterline.session import fresh_dir
 from meterline.sources.raw import read_trips, read_zones
 
 SERVICES = ("green", "yellow")
 # Location ids a trip refers to, by role.
 LOCATION_ROLES = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
+ROUTE = list(LOCATION_ROLES.values())
 
 
 def service_trips(raw: DataFrame, service: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -285,6 +287,34 @@ def service_share_by_zone(green: DataFrame, yellow: DataFrame, fhv: DataFrame, z
         (F.col("fhv_trips") / F.col("all_trips")).alias("fhv_share"))
 
 
+def usual_route_fares(trips: DataFrame, least: int = 20) -> DataFrame:
+    """The median fare of each route (pickup and drop-off zone) with at least ``least`` fares above 0.
+
+    It is a fare that occurs: the smallest that at least half of the route's rows don't
+    exceed.  Equal fares are counted first, so a window holds a route's different fares
+    and never its trips."""
+    fares = _paid_trips(trips).groupBy(*ROUTE, "fare_amount").agg(F.count(F.lit(1)).alias("n"))
+    route = Window.partitionBy(*ROUTE)
+    so_far = route.orderBy("fare_amount").rowsBetween(Window.unboundedPreceding, 0)
+    counted = fares.select(*ROUTE, "fare_amount", F.sum("n").over(so_far).alias("reached"), F.sum("n").over(route).alias("route_trips"))
+    return (counted.where((F.col("route_trips") >= least) & (2 * F.col("reached") >= F.col("route_trips")))
+            .groupBy(*ROUTE, "route_trips").agg(F.min("fare_amount").alias("usual_fare")))
+
+
+def route_fare_outliers(trips: DataFrame, usual: DataFrame, times: float = 4.0) -> DataFrame:
+    """Trips that cost more than ``times`` the usual fare of their route, copies kept.
+
+    ``usual`` comes from ``usual_route_fares``: a row per route, which Spark broadcasts
+    if its stored size allows, so that the trips need no shuffle."""
+    return _paid_trips(trips).join(usual, ROUTE).where(F.col("fare_amount") > times * F.col("usual_fare")).select(
+        "service", "pickup_datetime", *ROUTE, "trip_distance", "fare_amount", "usual_fare", "route_trips", "source_file")
+
+
+def _paid_trips(trips: DataFrame) -> DataFrame:
+    """Trips with both zones and a fare above 0; NaN is no fare."""
+    return trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & (nan_to_null("fare_amount") > 0))
+
+
 # --- questions about green trips ------------------------------------------------
 
 def trips_within_day(green: DataFrame, day: str) -> DataFrame:
@@ -488,3 +518,10 @@ def service_share_by_zone_job(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_subtotals(_both(spark, base, ["PULocationID", "total_amount"]), read_zones(spark, base))
+
+
+def route_fare_outliers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Trips far dearer than usual on their route; the usual fares are stored first."""
+    usual = fresh_dir(spark, "usual_route_fares")
+    usual_route_fares(_both(spark, base, [*ROUTE, "fare_amount"])).write.parquet(usual)
+    return route_fare_outliers(_both(spark, base, [*ROUTE, "trip_distance", "fare_amount", "source_file"]), spark.read.parquet(usual))

@@ -112,6 +112,30 @@ def partitioned_clustered_table(df: DataFrame, name: str, partition: str, cluste
     return df.sparkSession.table(name)
 
 
+def replace_period(df: DataFrame, name: str, partition: str, cluster: str, first: str, last: str,
+                   location: str | None = None) -> DataFrame:
+    """Replace the days ``first`` to ``last`` (yyyy-mm-dd) of a table partitioned by day.
+
+    ``df`` holds rows of these days only; days of the period that it lacks leave the
+    table, and all other days keep their files.  Laid out as ``partitioned_clustered_table``
+    does, which makes the table if there is none.  Give it a ``location``: then a day that
+    leaves the table keeps its files.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        return partitioned_clustered_table(df, name, partition, cluster, location)
+    held = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = {str(row[0]) for row in df.select(partition).distinct().collect()}
+    laid_out = df.select(*spark.table(name).columns).hint("rebalance", partition).sortWithinPartitions(partition, cluster)
+    with settings(spark, spark__sql__sources__partitionOverwriteMode="dynamic",
+                  spark__sql__adaptive__coalescePartitions__minPartitionSize="16k"):
+        laid_out.write.insertInto(name, overwrite=True)
+    gone = sorted(day for day in held - new if first <= day <= last)
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION ({partition} = '{day}')" for day in gone))
+    return spark.table(name)
+
+
 def date_partitioned_table(df: DataFrame, name: str, ts: str, cluster: str,
                            location: str | None = None, date_col: str | None = None) -> DataFrame:
     """Store a table partitioned by the date of a timestamp column and

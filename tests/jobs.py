@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 PLAN_MODULES = ["prices", "trips", "staging", "manifest", "enrollees", "landing", "graph", "models",
-                "cleaning", "chained", "export", "forecast", "timelines", "summaries"]
+                "cleaning", "chained", "export", "forecast", "timelines", "summaries", "warehouse"]
 
 
 def find_job(name: str):
