@@ -35,6 +35,10 @@ SEED = 42
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Variants compared at once in a task; larger groups take several passes.
 BLOCK = 4_000_000
+#: Keys with more variants than this are lengthened.
+CROWDED = 16_000_000
+#: Bits of the longest keys.  So few fingerprints have a variant with such a key that they are never too many.
+LONGEST_KEY = 60
 
 
 def fingerprint_of(text: bytes | None, shingle: int = 3) -> int:
@@ -136,28 +140,37 @@ def _links(prints: np.ndarray, flipped: np.ndarray, flips: dict[int, tuple[np.nd
     return _forest(np.concatenate(found))
 
 
-def close_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
-    """Groups of fingerprints linked by chains of at most ``distance`` differing bits.
+def key_flips(distance: int, bits: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """What variants can flip in a key of the lowest ``bits`` bits, each with its near and its far flips."""
+    flips: dict[int, tuple[list[int], list[int]]] = {}
+    for far, masks in enumerate(ball(distance)):
+        for mask in masks:
+            flips.setdefault(mask & ((1 << bits) - 1), ([], []))[far].append(mask)
+    return {value: tuple(np.array(masks, np.uint64) for masks in both) for value, both in flips.items()}
 
-    ``prints`` has one column of distinct fingerprints.  Returns ``node`` and
-    ``component`` as ``connected_components`` does.
 
-    Variants meet by some of their bits, the key: a fingerprint goes once to
-    every key that its variants have, and the tasks there list the variants.
-    More fingerprints get longer keys, so groups keep their size.
-    """
-    near, far = ball(distance)
-    count = prints.count()
-    bits = min(30, max(10, (count * (len(near) + len(far)) // 1_000_000).bit_length()))
-    key_mask = (1 << bits) - 1
-    flips = {value: tuple(np.array([m for m in masks if m & key_mask == value], np.uint64) for masks in (near, far))
-             for value in {m & key_mask for m in near + far}}
-    own = sorted(v for v, (n, _) in flips.items() if len(n))
-    more = sorted(v for v, (n, _) in flips.items() if not len(n))
+def with_keys(rows: DataFrame, distance: int, before: int, bits: int) -> DataFrame:
+    """Send fingerprints to the keys of ``bits`` bits that their variants have.
+
+    ``rows`` has ``fp`` and what is flipped in its key of ``before`` bits, ``value``.
+    Returns ``fp``, ``value`` and ``key`` for the longer keys, and the number of ``variants``."""
+    # a row for each flip of a key: never more than there are flips in the ball
+    longer = [(value & ((1 << before) - 1), value, len(near), len(far)) for value, (near, far) in key_flips(distance, bits).items()]
+    flips = rows.sparkSession.createDataFrame(longer, "value long, flipped long, near long, far long")
+    even = F.bit_count("fp") % 2 == 0
+    return rows.join(F.broadcast(flips), "value").where(even | (F.col("near") > 0)).select(
+        "fp", F.col("flipped").alias("value"),
+        F.col("fp").bitwiseAND(F.lit((1 << bits) - 1)).bitwiseXOR(F.col("flipped")).alias("key"),
+        (F.col("near") + F.when(even, F.col("far")).otherwise(0)).alias("variants"))
+
+
+def links_by_key(keyed: DataFrame, distance: int, bits: int) -> DataFrame:
+    """Links ``a``, ``b`` among the fingerprints that share a key of ``bits`` bits."""
+    flips = key_flips(distance, bits)
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         fp = rows["fp"].to_numpy().view(np.uint64)
-        flipped = rows["key"].to_numpy().view(np.uint64) ^ (fp & np.uint64(key_mask))
+        flipped = rows["key"].to_numpy().view(np.uint64) ^ (fp & np.uint64((1 << bits) - 1))
         return pd.DataFrame(_links(fp, flipped, flips, distance).view(np.int64), columns=["a", "b"])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,14 +188,36 @@ def close_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
         if carried:
             yield linked(pd.concat(carried))
 
-    values = F.array(*[F.lit(v).cast("long") for v in own])
-    if more:
-        even = F.bit_count("fp") % 2 == 0
-        values = F.when(even, F.array(*[F.lit(v).cast("long") for v in own + more])).otherwise(values)
-    keyed = prints.toDF("fp").select("fp", F.explode(values).alias("value")).select(
-        F.col("fp").bitwiseAND(F.lit(key_mask)).bitwiseXOR(F.col("value")).alias("key"), "fp")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(find, "a long, b long")
-    return connected_components(links)
+    return keyed.select("key", "fp").repartition("key").sortWithinPartitions("key").mapInPandas(find, "a long, b long")
+
+
+def close_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
+    """Groups of fingerprints linked by chains of at most ``distance`` differing bits.
+
+    ``prints`` has one column of distinct fingerprints.  Returns ``node`` and
+    ``component`` as ``connected_components`` does.
+
+    Variants meet by some of their bits, the key: a fingerprint goes once to
+    every key that its variants have, and the tasks there list the variants.
+    More fingerprints get longer keys, so groups keep their size.  Where very many
+    fingerprints agree in a key, only they get a longer one, until they are spread.
+    """
+    variants = prints.count() * sum(len(masks) for masks in ball(distance))
+    before, bits = 0, min(30, max(10, (variants // 1_000_000).bit_length()))
+    rows, links = prints.toDF("fp").withColumn("value", F.lit(0).cast("long")), None
+    while True:
+        keyed = with_keys(rows, distance, before, bits)
+        crowded = None
+        if bits < LONGEST_KEY:
+            sizes = keyed.groupBy("key").agg(F.sum("variants").alias("variants"))
+            crowded = stored(sizes.where(F.col("variants") > CROWDED).select("key"), "crowded-keys")
+            crowded = None if crowded.isEmpty() else crowded
+        found = links_by_key(keyed if crowded is None else keyed.join(crowded, "key", "left_anti"), distance, bits)
+        links = found if links is None else links.unionAll(found)
+        if crowded is None:
+            return connected_components(links)
+        rows = keyed.join(crowded, "key", "left_semi").select("fp", "value")
+        before, bits = bits, min(bits + 10, LONGEST_KEY)
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,

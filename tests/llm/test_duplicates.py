@@ -1,9 +1,11 @@
 """Near copies and repeated passages against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +48,31 @@ def test_fingerprints_at_all_distances(spark):
         assert [got[p] for p in signed] == groups(prints, distance)
 
 
+def test_fingerprints_that_agree_in_most_bits_are_spread_over_longer_keys(spark, monkeypatch):
+    pick = random.Random(9)
+    prints = list({pick.getrandbits(12) << 50 | 0x2F00F for _ in range(150)} | {pick.getrandbits(64) for _ in range(50)})
+    prints += [prints[0] ^ 0b111, prints[1] ^ 1 ^ 1 << 30]
+    lengths, by_key = [], simhash.links_by_key
+    monkeypatch.setattr(simhash, "CROWDED", 20_000)
+    monkeypatch.setattr(simhash, "links_by_key", lambda keyed, distance, bits: lengths.append(bits) or by_key(keyed, distance, bits))
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(signed)], "id long, fingerprint long")
+    got = {r.fingerprint: r.component_id for r in simhash.group_ids(rows, 3).collect()}
+    assert [got[p] for p in signed] == groups(prints, 3)
+    assert lengths[0] == 10 and len(lengths) > 3
+
+
+def test_a_fingerprint_counts_the_bits_of_all_shingles():
+    pick = random.Random(3)
+    for text in [None, "", " \t\n", "One", "one TWO", "a b c", "a b c a b c a b c", "É é\u00a0x\x0by  z",
+                 *(" ".join(pick.choice(["a", "B", "cd", "ß"]) for _ in range(pick.randrange(60))) for _ in range(60))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint_of(text and text.encode()) % 2 ** 64 == want
+
+
 def test_one_document_of_each_group_stays(spark):
     base = text(1, 400)
     near = base.rsplit(" ", 1)[0] + " changed"
