@@ -152,15 +152,16 @@ def key_flips(distance: int, bits: int) -> dict[int, tuple[np.ndarray, np.ndarra
 def with_keys(rows: DataFrame, distance: int, before: int, bits: int) -> DataFrame:
     """Send fingerprints to the keys of ``bits`` bits that their variants have.
 
-    ``rows`` has ``fp`` and what is flipped in its key of ``before`` bits, ``value``.
-    Returns ``fp``, ``value`` and ``key`` for the longer keys, and the number of ``variants``."""
+    ``rows`` has ``fp`` and its shorter ``key`` of ``before`` bits.  Returns ``fp`` with
+    every longer ``key`` that goes on from it, and the number of ``variants`` there."""
+    low = lambda count: F.lit((1 << count) - 1)
     # a row for each flip of a key: never more than there are flips in the ball
     longer = [(value & ((1 << before) - 1), value, len(near), len(far)) for value, (near, far) in key_flips(distance, bits).items()]
-    flips = rows.sparkSession.createDataFrame(longer, "value long, flipped long, near long, far long")
+    flips = rows.sparkSession.createDataFrame(longer, "shorter long, flipped long, near long, far long")
     even = F.bit_count("fp") % 2 == 0
-    return rows.join(F.broadcast(flips), "value").where(even | (F.col("near") > 0)).select(
-        "fp", F.col("flipped").alias("value"),
-        F.col("fp").bitwiseAND(F.lit((1 << bits) - 1)).bitwiseXOR(F.col("flipped")).alias("key"),
+    return rows.join(F.broadcast(flips), F.col("fp").bitwiseAND(low(before)).bitwiseXOR(F.col("key")) == F.col("shorter")).where(
+        even | (F.col("near") > 0)).select(
+        "fp", F.col("fp").bitwiseAND(low(bits)).bitwiseXOR(F.col("flipped")).alias("key"),
         (F.col("near") + F.when(even, F.col("far")).otherwise(0)).alias("variants"))
 
 
@@ -204,7 +205,7 @@ def close_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
     """
     variants = prints.count() * sum(len(masks) for masks in ball(distance))
     before, bits = 0, min(30, max(10, (variants // 1_000_000).bit_length()))
-    rows, links = prints.toDF("fp").withColumn("value", F.lit(0).cast("long")), None
+    rows, links = prints.toDF("fp").withColumn("key", F.lit(0).cast("long")), None
     while True:
         keyed = with_keys(rows, distance, before, bits)
         crowded = None
@@ -216,7 +217,7 @@ def close_groups(prints: DataFrame, distance: int = 3) -> DataFrame:
         links = found if links is None else links.unionAll(found)
         if crowded is None:
             return connected_components(links)
-        rows = keyed.join(crowded, "key", "left_semi").select("fp", "value")
+        rows = keyed.join(crowded, "key", "left_semi").select("fp", "key")
         before, bits = bits, min(bits + 10, LONGEST_KEY)
 
 
