@@ -10,12 +10,13 @@ any other text goes through the tokenizer as a whole.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a process before it starts afresh (about 200 MB).
-REMEMBERED = 1_000_000
+#: Pieces remembered by a process (about 50 MB).
+REMEMBERED = 250_000
 
 _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 #: Characters whose class is the same for both regular-expression engines.
@@ -66,7 +67,8 @@ class TokenEncoder:
             return b"".join([self.seen[p] for p in pieces])
         except KeyError:
             if len(self.seen) > REMEMBERED:
-                self.seen.clear()
+                # frequent words are met early, so the first half is worth keeping
+                self.seen = dict(islice(self.seen.items(), REMEMBERED // 2))
             self._learn([p for p in set(pieces) if p not in self.seen])
             return b"".join([self.seen[p] for p in pieces])
 

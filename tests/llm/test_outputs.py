@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from meterline.llm import chat_format, sequence_packing, token_store, warc
+from meterline.llm import chat_format, sequence_packing, token_ids, token_store, warc
 from meterline.llm.queries import tokenizer_file
 from meterline.llm.token_ids import TokenEncoder
 
@@ -16,8 +16,10 @@ TEXTS = ["", "  ", " a  b\n\n c", "it's 'said 'S don't I'LL", "a_b__c 12,345.67
          "<|endoftext|> hi", "日本語 text", "| a | b ||c", "ªº µ word\n", " \n A", "x'd 'dog", "é   nbsp", "word " * 3000]
 
 
+@pytest.mark.parametrize("remembered", [4, 250_000])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_pieces_give_the_tokenizer_s_ids(name):
+def test_remembered_pieces_give_the_tokenizer_s_ids(name, remembered, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED", remembered)
     encoder = TokenEncoder(tokenizer_file(name))
     for text in TEXTS * 2:
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
