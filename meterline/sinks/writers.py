@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.session import settings
+from meterline.session import many_folders, settings
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
@@ -222,30 +224,37 @@ def month_predicates(column: str, first: str, last: str) -> list[str]:
                                   at.format(column=column, op=">=", value=bounds[-1]), f"{column} IS NULL"])]
 
 
-def rename_part_files(spark: SparkSession, staged_root: str, target_for) -> list[str]:
+def rename_part_files(spark: SparkSession, staged_root: str, target_for: Callable[[str], str]) -> list[str]:
     """Move the single part file of every leaf folder under ``staged_root`` to
     the name ``target_for(folder_relative_path)`` returns.
 
     Used when files must carry fixed names (Spark itself always writes
     ``part-*`` files): the data is written in parallel first, then each file
-    is renamed, which is a metadata operation on the file system.
+    is renamed, which is a metadata operation on the file system.  Spark lists the
+    files, and several are renamed at a time, so that many thousands take seconds.
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(staged_root)
-    fs = root.getFileSystem(conf)
-    root_uri = fs.makeQualified(root).toString().rstrip("/")
-    moved = []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath()
-        if not path.getName().startswith("part-"):
-            continue
-        folder = path.getParent().toString()[len(root_uri) + 1:]
-        target = jvm.org.apache.hadoop.fs.Path(target_for(folder))
-        fs.mkdirs(target.getParent())
-        if fs.exists(target) or not fs.rename(path, target):
-            raise FileExistsError(f"cannot move {path.toString()} to {target.toString()}")
-        moved.append(target.toString())
-    return sorted(moved)
+    path = jvm.org.apache.hadoop.fs.Path
+    root = path(staged_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root_uri = fs.makeQualified(root).toUri().getPath().rstrip("/")
+    with many_folders(spark):
+        staged = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").text(staged_root)
+        listed = jvm.org.apache.hadoop.util.StringUtils.join("\n", staged._jdf.inputFiles())
+    targets: dict[str, str] = {}
+    for uri in listed.split("\n") if listed else []:
+        file = unquote(urlsplit(uri).path)
+        target = target_for(file[len(root_uri) + 1:].rsplit("/", 1)[0])
+        if target in targets:
+            raise FileExistsError(f"cannot move both {targets[target]} and {file} to {target}")
+        targets[target] = file
+
+    def move(item: tuple[str, str]) -> None:
+        target, file = path(item[0]), path(root.toUri().getScheme(), root.toUri().getAuthority(), item[1])
+        if fs.exists(target) or not fs.rename(file, target):
+            raise FileExistsError(f"cannot move {item[1]} to {item[0]}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda folder: fs.mkdirs(path(folder)), {target.rsplit("/", 1)[0] for target in targets}))
+        list(pool.map(move, targets.items()))
+    return sorted(targets)

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -138,3 +139,14 @@ def test_month_predicates_cover_every_row_once():
     rows = [duckdb.sql(f"SELECT count(*) FROM ({sql}) WHERE " + re.sub(r"TIMESTAMP\((.*?)\)", r"TIMESTAMP \1", p)).fetchall()[0][0]
             for p in parts]
     assert rows == [1, 1, 0, 1, 3]
+
+
+def test_part_files_are_not_moved_when_two_would_get_one_name(spark, scratch_dir):
+    import pytest
+    staged = os.path.join(scratch_dir, "staged")
+    spark.createDataFrame([("a b+%", 1), ("c", 2)], "k string, v int").repartition("k").write.partitionBy("k").csv(staged)
+    with pytest.raises(FileExistsError):
+        writers.rename_part_files(spark, staged, lambda folder: f"{scratch_dir}/named/all.csv")
+    assert not os.path.exists(f"{scratch_dir}/named")
+    writers.rename_part_files(spark, staged, lambda folder: f"{scratch_dir}/named/{unquote(folder[2:])}.csv")
+    assert sorted(f for f in os.listdir(f"{scratch_dir}/named") if f[0] != ".") == ["a b+%.csv", "c.csv"]
