@@ -10,6 +10,7 @@ from meterline.schemas import BAR_CSV_SCHEMA, TRIP_SCHEMAS
 from meterline.sources.raw import landed_bar_path, typed_bars
 
 DEFAULT_FILES_PER_BATCH = 4
+BYTES_PER_BATCH = 1 << 30
 
 
 def _file_name() -> F.Column:
@@ -37,9 +38,9 @@ def stream_landed_trips(spark: SparkSession, folder: str, service: str,
             .unionByName(parquet.withColumn("source_file", _file_name())))
 
 
-def stream_landed_bars(spark: SparkSession, pattern: str,
-                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Landed bar CSV files as a stream of typed bars (symbol from the path)."""
+def stream_landed_bars(spark: SparkSession, pattern: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+    """Landed bar CSV files as a stream of typed bars (symbol from the path), in
+    batches of about ``batch_bytes``."""
     raw = (spark.readStream.schema(BAR_CSV_SCHEMA).option("header", True)
-           .option("maxFilesPerTrigger", files_per_batch).csv(pattern))
+           .option("maxBytesPerTrigger", batch_bytes).csv(pattern))
     return typed_bars(raw.withColumn("path", landed_bar_path()))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.schemas import REPORT_COLUMNS, TRIP_SCHEMAS, pickup_column
-from meterline.streaming.files import DEFAULT_FILES_PER_BATCH, stream_landed_bars, stream_landed_trips
+from meterline.session import many_folders
+from meterline.streaming.files import BYTES_PER_BATCH, DEFAULT_FILES_PER_BATCH, stream_landed_bars, stream_landed_trips
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -38,21 +39,20 @@ def incremental_trip_load(spark: SparkSession, landed_folder: str, service: str,
     return spark.read.parquet(sink).select(*columns)
 
 
-BAR_FILES_PER_BATCH = 200
-
-
 def streaming_price_report(spark: SparkSession, bar_pattern: str, sink: str, checkpoint: str,
-                           files_per_batch: int = BAR_FILES_PER_BATCH) -> DataFrame:
+                           batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """Maintain the de-duplicated daily price report while bar files arrive.
 
     The stream keeps every report row seen so far in its state store and
     emits a row only the first time it appears, so a file delivered twice adds
     nothing.  State grows with the report (symbols x trading days), not with
     the number of deliveries.  A bar file holds at most a year of one symbol,
-    so batches take many files at a time.
+    so batches are measured in bytes: each opens and commits every part of the
+    state, which takes seconds however few files it has.
     """
-    bars = stream_landed_bars(spark, bar_pattern, files_per_batch)
-    append_to_parquet(bars.select(*REPORT_COLUMNS).dropDuplicates(), sink, checkpoint)
+    bars = stream_landed_bars(spark, bar_pattern, batch_bytes)
+    with many_folders(spark):
+        append_to_parquet(bars.select(*REPORT_COLUMNS).dropDuplicates(), sink, checkpoint)
     return spark.read.parquet(sink).select(*REPORT_COLUMNS)
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -87,3 +88,17 @@ def test_symbols_survive_landing_and_typing_as_written(spark, scratch_dir, symbo
     assert sorted(r.Org for r in typed.collect()) == sorted(symbols)
     report = streaming_price_report(spark, pattern, f"{scratch_dir}/report", f"{scratch_dir}/progress")
     assert sorted(r.Org for r in report.collect()) == sorted(symbols)
+
+
+def test_many_small_bar_files_stream_in_one_batch_and_land_as_one_file_per_symbol(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many", "raw", "AB")
+    os.makedirs(folder)
+    for year in range(1800, 2001):  # bars made up for the test
+        with open(os.path.join(folder, f"AB_{year}.csv"), "w") as file:
+            file.write(f"Date,Open,High,Low,Close,Volume,Dividends,StockSplits\n{year}-01-02,1.0,2.0,0.5,1.5,10,0.0,0.0\n")
+    pattern = os.path.join(scratch_dir, "many", "raw", "*", "*.csv")
+    report = streaming_price_report(spark, pattern, f"{scratch_dir}/many-report", f"{scratch_dir}/many-progress")
+    assert report.count() == 201
+    assert [f for f in os.listdir(f"{scratch_dir}/many-progress/commits") if f.isdigit()] == ["0"]
+    assert prices.price_csv_to_parquet(spark, pattern, f"{scratch_dir}/many-bars").count() == 201
+    assert len([f for f in os.listdir(f"{scratch_dir}/many-bars/Org=AB") if f.startswith("part-")]) == 1
