@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.plans.prices import price_csv_to_parquet, price_history_extract, price_report
 from meterline.plans.staging import MODEL_NAMES, stage_trips, staging_tests, trips_fact
 from meterline.plans.trips import both_services
 from meterline.schemas import REPORT_COLUMNS
 from meterline.session import fresh_dir
-from meterline.sinks.writers import replace_period
+from meterline.sinks.writers import parquet_sink, replace_period
 from meterline.sources.raw import read_bars, read_trips, read_zones
 from meterline.sources.tables import point_table
 
@@ -113,14 +114,19 @@ def price_account(landed: DataFrame, report: DataFrame) -> DataFrame:
 def price_warehouse_build_job(spark: SparkSession, base: str, repeated: int = 2023) -> DataFrame:
     """Build a new report table year by year, run one year again, and account for every bar.
 
-    Bars without a readable day belong to no year and are left out."""
-    bars = read_bars(spark, base)
-    years = sorted(r.year for r in bars.select(F.year("Date").alias("year")).distinct().collect() if r.year is not None)
+    Bars without a readable day belong to no year and are left out.  The raw bars are
+    read once and kept by year, so that each run reads its own year only."""
     location = fresh_dir(spark, "price_warehouse")
+    typed = read_bars(spark, base)
+    parquet_sink(typed.withColumn("year", F.year("Date")), f"{location}/bars", partition_by=["year"])
+    by_year = spark.read.schema(T.StructType([*typed.schema.fields, T.StructField("year", T.IntegerType())])).parquet(f"{location}/bars")
+    bars = by_year.select(*typed.columns)
+    years = sorted(r.year for r in by_year.select("year").distinct().collect() if r.year is not None)
     table = "price_warehouse_" + location.rsplit("-", 1)[1]
     landed = {}
     for run, year in enumerate([*years, *(y for y in years if y == repeated)]):
-        landed[year] = build_price_year(bars, year, table, f"{location}/landed/{run}", f"{location}/report")
+        of_year = by_year.where(F.col("year") == year).select(*typed.columns)
+        landed[year] = build_price_year(of_year, year, table, f"{location}/landed/{run}", f"{location}/report")
     if not landed:
         return price_account(bars, price_report(bars))
     first, *others = landed.values()

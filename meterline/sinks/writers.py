@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.session import many_folders, settings
+from meterline.session import as_uri, many_folders, open_folder, settings
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
@@ -62,6 +68,90 @@ def keyed_directory_sink(df: DataFrame, root: str, keys: Sequence[str], fmt: str
     writer.save(root)
 
 
+def _write_in_turn(uri: str, pieces: Iterable[tuple[str, pa.RecordBatch]],
+                   write: Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], None]) -> Iterator[pa.RecordBatch]:
+    """Write the pieces (file under ``uri``, rows), the pieces of a file one after another.
+    A file gets its name when it is complete, so a task that is run again does no harm."""
+    system, folder = open_folder(uri)
+    for file, run in groupby(pieces, key=lambda piece: piece[0]):
+        parent, name = f"{folder}/{file}".rsplit("/", 1)
+        hidden = f"{parent}/_{name}-{TaskContext.get().taskAttemptId()}"
+        system.create_dir(parent, recursive=True)
+        with system.open_output_stream(hidden, compression=None) as out:
+            write(out, (rows for _, rows in run))
+        system.move(hidden, f"{parent}/{name}")
+        yield pa.RecordBatch.from_pydict({"file": [file]})
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str | None, pa.RecordBatch]]:
+    """Batches sorted by ``key``, cut where its value changes."""
+    for batch in batches:
+        start = 0
+        for value, run in groupby(batch.column(key).to_pylist()):
+            size = sum(1 for _ in run)
+            yield value, batch.slice(start, size)
+            start += size
+
+
+def _is_new(uri: str) -> bool:
+    system, path = FileSystem.from_uri(uri)
+    return system.get_file_info(path).type == FileType.NotFound
+
+
+def named_text_sink(lines: DataFrame, root: str, header: str) -> None:
+    """Write text files under fixed names: ``lines`` has ``file``, a path under the new
+    folder ``root``, and ``line``.
+
+    One task writes each file.  It does so itself, because Spark names its own files, and
+    on a local or mounted folder needs several processes for each, which is slow for many
+    thousands."""
+    uri = as_uri(lines.sparkSession, root)
+    if not _is_new(uri):
+        raise FileExistsError(f"{root} is there already")
+
+    def write_text(out: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+        out.write(f"{header}\n".encode())
+        for part in parts:
+            out.write("".join(f"{line}\n" for line in part.column("line").to_pylist()).encode())
+
+    (lines.select("file", "line").repartition("file").sortWithinPartitions("file")
+     .mapInArrow(lambda batches: _write_in_turn(uri, _pieces(batches, "file"), write_text), "file string")
+     .write.format("noop").mode("overwrite").save())
+
+
+def many_keys_sink(df: DataFrame, root: str, key: str) -> None:
+    """``keyed_directory_sink`` for Parquet by one text column with many thousands of values.
+
+    The rows of a value are brought together, so its directory holds one file unless it is
+    large.  If ``root`` is new there is nothing to replace, and the tasks write the files
+    themselves, for the reason given at ``named_text_sink``."""
+    uri = as_uri(df.sparkSession, root)
+    laid_out = df.hint("rebalance", key)
+    if not _is_new(uri):
+        keyed_directory_sink(laid_out, root, [key])
+        return
+    open_folder(uri)
+
+    def directory(value: str | None) -> str:
+        """The name that Spark gives and reads."""
+        escaped = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value or "__HIVE_DEFAULT_PARTITION__")
+        return f"{key}={escaped}"
+
+    def write_parquet(out: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+        first = next(parts)
+        with pq.ParquetWriter(out, first.schema) as writer:
+            writer.write_batch(first)
+            for part in parts:
+                writer.write_batch(part)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+        pieces = ((f"{directory(value)}/{name}", rows.drop_columns([key])) for value, rows in _pieces(batches, key))
+        return _write_in_turn(uri, pieces, write_parquet)
+
+    laid_out.sortWithinPartitions(key).mapInArrow(write, "file string").write.format("noop").mode("overwrite").save()
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
     """Write headered CSV, with blanks around texts kept."""
     writer = (df.write.mode(mode).option("header", True)
@@ -127,12 +217,13 @@ def replace_period(df: DataFrame, name: str, partition: str, cluster: str, first
     if not spark.catalog.tableExists(name):
         return partitioned_clustered_table(df, name, partition, cluster, location)
     held = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    new = {str(row[0]) for row in df.select(partition).distinct().collect()}
+    held = {day for day in held if first <= day <= last}
+    new = {str(row[0]) for row in df.select(partition).distinct().collect()} if held else set()
     laid_out = df.select(*spark.table(name).columns).hint("rebalance", partition).sortWithinPartitions(partition, cluster)
     with settings(spark, spark__sql__sources__partitionOverwriteMode="dynamic",
                   spark__sql__adaptive__coalescePartitions__minPartitionSize="16k"):
         laid_out.write.insertInto(name, overwrite=True)
-    gone = sorted(day for day in held - new if first <= day <= last)
+    gone = sorted(held - new)
     if gone:
         spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION ({partition} = '{day}')" for day in gone))
     return spark.table(name)

@@ -63,6 +63,31 @@ def test_price_history_files_have_fixed_names(spark, scratch_dir):
     assert back.count() == bars.where(F.year("Date") == 2023).count()
 
 
+def test_a_landed_folder_holds_its_file_only(spark, scratch_dir):
+    import pytest
+    bars = read_bars(spark, data_dir("sf0.01"))
+    prices.price_history_extract(bars, os.path.join(scratch_dir, "bars"))
+    prices.price_csv_to_parquet(spark, f"{scratch_dir}/bars/raw/*/*.csv", os.path.join(scratch_dir, "typed"))
+    for org in {r.Org for r in bars.where("year(Date) = 2023").select("Org").distinct().collect()}:
+        assert os.listdir(os.path.join(scratch_dir, "bars", "raw", org)) == [f"{org}_2023.csv"]
+        assert len(os.listdir(os.path.join(scratch_dir, "typed", f"Org={org}"))) == 1
+    with pytest.raises(FileExistsError):
+        prices.price_history_extract(bars, os.path.join(scratch_dir, "bars"))
+
+
+def test_many_keys_in_a_new_folder_are_laid_out_as_in_an_old_one(spark, scratch_dir):
+    keys = ["a", "é ü", "a b+%41", "x=1:2", "[q]^{'}\"#*?\\", "1", None]
+    rows = spark.createDataFrame([(k, v) for k in keys for v in range(3)], "k string, v long")
+    new, old = os.path.join(scratch_dir, "new"), os.path.join(scratch_dir, "old")
+    writers.many_keys_sink(rows, new, "k")
+    writers.keyed_directory_sink(rows, old, ["k"])
+    folders = lambda root: sorted(f for f in os.listdir(root) if f.startswith("k="))
+    assert folders(new) == folders(old)
+    writers.many_keys_sink(spark.createDataFrame([("x=1:2", 9)], "k string, v long"), new, "k")
+    got = [tuple(r) for r in spark.read.schema("v long, k string").parquet(new).select("k", "v").collect()]
+    assert sorted(got, key=str) == sorted([("x=1:2", 9), *((k, v) for k in keys if k != "x=1:2" for v in range(3))], key=str)
+
+
 def test_manifest_merge_is_idempotent_and_newer_wins(spark, scratch_dir):
     files = spark.createDataFrame([
         ("green_tripdata_2022-01.csv.gz", "green", dt.datetime(2022, 2, 1), "csv.gz"),
