@@ -26,6 +26,17 @@ def test_remembered_pieces_give_the_tokenizer_s_ids(name, remembered, monkeypatc
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_need_only_the_tokenizer_s_model(name, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED", 100)
+    pick, encoder = random.Random(5), TokenEncoder(tokenizer_file(name))
+    bits = [" ", " ", "  ", "\n", "\n\n", " \n", "the", "It's", "'ll", "'", "X", "12", ".", ",.", "é", "ß", "Ñu", "·", "_", "|", "<|"]
+    texts = ["".join(pick.choices(bits, k=pick.randrange(12))) for _ in range(5000)]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder.tokenizer = None  # going through all of its steps takes several times as long
+    assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == whole
+
+
 def test_every_piece_has_its_own_place(spark):
     rows = [(i % 9, t, "x") for i, t in enumerate(TEXTS * 3)] + [(None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
