cars_under_way: shuffle each start and end of a trip once

Symptom: Counting the cars under way shuffled 584 MB for 0.08 GB of trips, about seven times its input.
Evidence: The plan had six shuffles. Quarter-hours with and without starts or ends were two branches of a union, each computed from the raw trips, and instants were summed up in a shuffle of their own before the one by zone and quarter-hour.
Fix: One branch now gives both kinds of quarter-hours, and starts and ends go straight to their zone and quarter-hour, where the running sum takes all steps of an instant together. Trips of the same second are no longer combined before the shuffle, so one task sorts all trips of one zone and quarter-hour; that group does not grow with more months.
Effect: at 1 GB of input CPU 832 -> 474 s, shuffle 5.84 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.55 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 3997 -> 1488 s, shuffle 33.14 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.27 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 772 -> 240 MB; with hot keys, at 1 GB of input CPU 954 -> 475 s, shuffle 5.72 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.54 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -73,28 +73,26 @@ def under_way(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
     one without both, or that does not end after its start, is never under way.
 
     Starts count +1 and ends -1.  Their sums by quarter-hour tell how many are under
-    way when the next one begins; the instants within one are then summed up by themselves."""
+    way when the next one begins; the steps within one are then summed up by themselves."""
     real = spans.where(F.col(start) < F.col(end)).select(F.col(key).alias("key"), F.col(start).alias("a"), F.col(end).alias("b"))
     quarter = lambda ts: F.window(ts, QUARTER)["start"]
     # an end on the border belongs to the quarter-hour before it
     steps = real.select("key", F.explode(F.array(
         F.struct(F.col("a").alias("at"), quarter("a").alias("quarter"), F.lit(1).alias("step")),
         F.struct(F.col("b").alias("at"), quarter(F.col("b") - F.expr("INTERVAL '0.000001' SECOND")).alias("quarter"), F.lit(-1).alias("step")))).alias("s"))
-    moments = steps.groupBy("key", "s.quarter", "s.at").agg(
-        F.sum("s.step").alias("change"), F.count_if(F.col("s.step") == 1).alias("started"))
-    running = F.sum("change").over(Window.partitionBy("key", "quarter").orderBy("at"))
-    quarters = moments.withColumn("level", running).groupBy("key", "quarter").agg(
-        F.sum("change").alias("change"), F.sum("started").alias("started"), F.greatest(F.max("level"), F.lit(0)).alias("highest"))
+    # the running sum takes in all steps of an instant at once, so an end makes room for a start
+    running = F.sum("step").over(Window.partitionBy("key", "quarter").orderBy("at"))
+    quarters = steps.select("key", "s.*").withColumn("level", running).groupBy("key", "quarter").agg(
+        F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("started"), F.greatest(F.max("level"), F.lit(0)).alias("highest"))
     in_order = Window.partitionBy("key").orderBy("quarter")
-    quarters = quarters.select("key", "quarter", "started", "highest", F.sum("change").over(in_order).alias("after"),
-                               (F.sum("change").over(in_order) - F.col("change")).alias("carried"),
-                               F.lead("quarter").over(in_order).alias("next"))
+    quarters = quarters.withColumns({"after": F.sum("change").over(in_order), "next": F.lead("quarter").over(in_order)})
+    # what is still under way fills the quarter-hours without steps that follow
     step = F.expr(f"INTERVAL {QUARTER}")
-    busy = quarters.select("key", "quarter", (F.col("carried") + F.col("started")).alias("cars"), (F.col("carried") + F.col("highest")).alias("peak_cars"))
-    quiet = quarters.where((F.col("after") > 0) & (F.col("next") > F.col("quarter") + step)).select(
-        "key", F.explode(F.sequence(F.col("quarter") + step, F.col("next") - step, step)).alias("quarter"),
-        F.col("after").alias("cars"), F.col("after").alias("peak_cars"))
-    return busy.unionByName(quiet).withColumnsRenamed({"key": key, "quarter": "quarter_start"})
+    last = F.when(F.col("after") > 0, F.col("next") - step).otherwise(F.col("quarter"))
+    filled = quarters.select("*", F.posexplode(F.sequence("quarter", last, step)).alias("quiet", "quarter_start"))
+    carried = F.col("after") - F.col("change")
+    count = lambda busy: F.when(F.col("quiet") == 0, carried + F.col(busy)).otherwise(F.col("after"))
+    return filled.select(F.col("key").alias(key), "quarter_start", count("started").alias("cars"), count("highest").alias("peak_cars"))
 
 
 def event_lead_ups_job(spark: SparkSession, base: str) -> DataFrame:
